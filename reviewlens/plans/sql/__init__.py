@@ -12,10 +12,18 @@ def statement(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def available() -> list[str]:
-    """Names of all stored statements."""
-    return sorted(
+TOLERANCE_MARK = "-- tolerance:"
+
+
+def available(exact_only: bool = False) -> list[str]:
+    """Names of all stored statements. With ``exact_only``, leave out statements whose
+    result holds computed doubles (marked by a first line starting with
+    ``-- tolerance:``); those only match within a rounding tolerance."""
+    names = sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__name__).iterdir()
         if p.name.endswith(".sql")
     )
+    if exact_only:
+        names = [n for n in names if not statement(n).startswith(TOLERANCE_MARK)]
+    return names
