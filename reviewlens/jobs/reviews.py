@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators.profiling import preview, schema_report
+from reviewlens.operators import profiling
 from reviewlens.plans import ratings as R
 from reviewlens.plans import reviews as V
 from reviewlens.sources.tables import read_table
@@ -73,11 +73,11 @@ def approx_star_quantiles_by_city(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return preview(_review(spark, data_dir))
+    return profiling.preview(_review(spark, data_dir))
 
 
-def schema_report_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schema_report(_business(spark, data_dir))
+def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.schema_report(_business(spark, data_dir))
 
 
 def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
