@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import dialog as D
+from reviewlens.session import fresh_path
 from reviewlens.sources.tables import read_table
 
 
@@ -80,3 +81,13 @@ def dialog_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_callers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.approx_distinct_callers_per_day(_turns(spark, data_dir))
+
+
+def reply_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the transcripts table (overwrite, so a rerun leaves the same rows) and reads it
+    back."""
+    path = fresh_path(spark, "transcripts")
+    D.reply_transcripts(_turns(spark, data_dir), _business(spark, data_dir)).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return spark.read.parquet(path)
