@@ -17,6 +17,7 @@ from reviewlens.functions.text import contains_text, strip_ws
 from reviewlens.operators.dedupe import first_per_key
 from reviewlens.operators.ranking import top_k
 from reviewlens.plans.business import search_order
+from reviewlens.session import shared_dir
 
 # Directive that marks a business search in a reply text, and the intents that end a call.
 SEARCH_DIRECTIVE = "{restaurant}"
@@ -197,6 +198,40 @@ def with_routes(items: DataFrame) -> DataFrame:
     return exploded.withColumn("action", action).drop("_intent")
 
 
+def _is_plain_text(item: Column) -> Column:
+    return F.coalesce(item["response_type"] == "text", F.lit(False))
+
+
+def turn_flags(turns: DataFrame) -> DataFrame:
+    """Adds per-turn ``is_end`` (the turn has an 'end' row) and ``searches`` (its number of
+    'search' rows) to clean turns, computed from each row's own payload with higher-order
+    functions, so no grouping or join of routed rows is needed.
+
+    Under the routing rules a turn has an 'end' row when the caller spoke, the payload is
+    valid, some text item is not a search and some intent is an ending one; it has one
+    'search' row per text item whose directive is the search directive, when the caller spoke.
+    """
+    parsed = with_output(turns)
+    spoke = F.col("speech") != ""
+    items = F.col("items")
+
+    def directive(item: Column) -> Column:
+        return directive_parts(item["text"])[0]
+
+    plain = F.exists(items, lambda i: _is_plain_text(i) & (directive(i) != SEARCH_DIRECTIVE))
+    search = F.size(
+        F.filter(items, lambda i: _is_plain_text(i) & (directive(i) == SEARCH_DIRECTIVE))
+    )
+    ending = F.exists(
+        F.col("intents"), lambda x: F.coalesce(x.isin(ENDING_INTENTS), F.lit(False))
+    )
+    return (
+        parsed.withColumn("is_end", F.col("valid") & spoke & plain & ending)
+        .withColumn("searches", F.when(spoke, search).otherwise(F.lit(0)).cast("bigint"))
+        .drop("items", "intents", "valid")
+    )
+
+
 def routed_items(turns: DataFrame) -> DataFrame:
     """Routed text items of the distinct turns of a raw log."""
     return with_routes(with_directives(reply_items(clean_turns(first_deliveries(turns)))))
@@ -240,12 +275,13 @@ def extract_slots(turns: DataFrame) -> DataFrame:
     )
 
 
-def sessionize(turns: DataFrame, ends: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
-    """Session number of every turn: ``(turn_id, caller, ts, is_end, session_no)``.
+def sessionize(turns: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Session number of every turn: adds ``session_no`` to turns with ``turn_id``,
+    ``caller``, ``ts`` and ``is_end``.
 
-    ``turns`` are clean turns and ``ends`` the turn ids with an ending row. Per caller, in
-    (ts, turn_id) order, session_no is 1 plus the caller's end turns strictly before: an
-    ending turn belongs to the session it closes and the next turn opens a new one.
+    Per caller, in (ts, turn_id) order, session_no is 1 plus the caller's ending turns
+    strictly before: an ending turn belongs to the session it closes and the next turn opens
+    a new one; there is no time-out.
 
     The running count is a segmented prefix sum: turns are cut into (caller, time chunk)
     segments; each segment counts its ending turns, a window over the small per-segment
@@ -253,12 +289,8 @@ def sessionize(turns: DataFrame, ends: DataFrame, chunk_seconds: int = 3600) ->
     turns before. A caller with a large share of all turns is spread over many segments
     instead of being ordered in one task.
     """
-    flagged = turns.select("turn_id", "caller", "ts").join(
-        ends.select("turn_id", F.lit(True).alias("_end")), "turn_id", "left"
-    )
-    flagged = flagged.withColumn("is_end", F.coalesce("_end", F.lit(False))).drop("_end")
     chunk = F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
-    flagged = flagged.withColumn("_chunk", chunk).withColumn("_e", F.col("is_end").cast("int"))
+    flagged = turns.withColumn("_chunk", chunk).withColumn("_e", F.col("is_end").cast("int"))
     totals = flagged.groupBy("caller", "_chunk").agg(F.sum("_e").alias("_n"))
     earlier_chunks = (
         Window.partitionBy("caller").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -275,40 +307,28 @@ def sessionize(turns: DataFrame, ends: DataFrame, chunk_seconds: int = 3600) ->
     numbered = flagged.join(offsets, ["caller", "_chunk"]).withColumn(
         "session_no", (1 + F.col("_off") + within).cast("bigint")
     )
-    return numbered.select("turn_id", "caller", "ts", "is_end", "session_no")
-
-
-def end_turns(routed: DataFrame) -> DataFrame:
-    """Distinct turn ids that have at least one 'end' row."""
-    return routed.where(F.col("action") == "end").select("turn_id").distinct()
+    return numbered.drop("_chunk", "_e", "_off")
 
 
 def sessionize_turns(turns: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
-    """Session numbers of the distinct turns of a raw log (see ``sessionize``)."""
-    clean = clean_turns(first_deliveries(turns))
-    routed = with_routes(with_directives(reply_items(clean)))
-    return sessionize(clean, end_turns(routed), chunk_seconds)
+    """``(turn_id, caller, ts, is_end, session_no)`` for the distinct turns of a raw log."""
+    flagged = turn_flags(clean_turns(first_deliveries(turns)))
+    return sessionize(flagged, chunk_seconds).select(
+        "turn_id", "caller", "ts", "is_end", "session_no"
+    )
 
 
 def caller_session_summary(turns: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """One row per (caller, session_no): ``turns``, ``first_ts``, ``last_ts``, ``searches``
     (search rows of its turns) and ``ended`` (it holds an ending turn)."""
-    clean = clean_turns(first_deliveries(turns))
-    routed = with_routes(with_directives(reply_items(clean)))
-    sessions = sessionize(clean, end_turns(routed), chunk_seconds)
-    searches = (
-        routed.where(F.col("action") == "search").groupBy("turn_id").agg(F.count("*").alias("_s"))
-    )
-    return (
-        sessions.join(searches, "turn_id", "left")
-        .groupBy("caller", "session_no")
-        .agg(
-            F.count("*").alias("turns"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias("searches"),
-            F.max("is_end").alias("ended"),
-        )
+    flagged = turn_flags(clean_turns(first_deliveries(turns)))
+    sessions = sessionize(flagged, chunk_seconds)
+    return sessions.groupBy("caller", "session_no").agg(
+        F.count("*").alias("turns"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum("searches").cast("bigint").alias("searches"),
+        F.max("is_end").alias("ended"),
     )
 
 
@@ -384,7 +404,10 @@ def answer_requests(
     without a match gets an empty list; a malformed one gets null names and answer.
     """
     ok = ~F.col("malformed")
-    wanted = requests.where(ok).select("city", "category").distinct()
+    # The distinct requests are few and used three times below; checkpointing them runs the
+    # log's de-duplication and parsing once instead of once per use.
+    shared_dir(requests.sparkSession)
+    wanted = requests.where(ok).select("city", "category").distinct().checkpoint()
     names = best_names(business, wanted, k, min_stars)
     joined = requests.join(names, ["city", "category"], "left")
     listed = F.when(ok, F.coalesce("names", F.array().cast("array<string>")))

@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reviewlens.functions.payload import generic_items, intent_names, parsed_output
-from reviewlens.plans.dialog import ENDING_INTENTS, SEARCH_DIRECTIVE, clean_turns, directive_parts
+from reviewlens.plans.dialog import clean_turns, turn_flags
 from reviewlens.streaming.source import run_to_end
 
 SESSION_ROW = T.StructType(
@@ -27,21 +25,6 @@ SESSION_ROW = T.StructType(
 )
 
 
-def is_end_turn(payload: Column, speech: Column) -> Column:
-    """True when the turn has an ending row under the routing rules: the caller spoke, the
-    payload is valid, some text item is not a search directive and an intent is an ending
-    one. Computed from the row alone, so it needs no grouping."""
-    out = parsed_output(payload)
-    items = generic_items(out)
-    plain_text = F.exists(
-        items,
-        lambda i: F.coalesce(i["response_type"] == "text", F.lit(False))
-        & (directive_parts(i["text"])[0] != SEARCH_DIRECTIVE),
-    )
-    ending = F.exists(intent_names(out), lambda x: F.coalesce(x.isin(ENDING_INTENTS), F.lit(False)))
-    return F.coalesce(out.isNotNull() & (speech != "") & plain_text & ending, F.lit(False))
-
-
 def _number_sessions(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -67,8 +50,8 @@ def session_stream(first_deliveries: DataFrame) -> DataFrame:
     (received_at, ts, turn_id); micro-batches must therefore follow arrival order, which
     holds when each one takes whole files of a log written in arrival order.
     """
-    clean = clean_turns(first_deliveries).select(
-        "turn_id", "caller", "ts", "received_at", is_end_turn(F.col("payload"), F.col("speech")).alias("is_end")
+    clean = turn_flags(clean_turns(first_deliveries)).select(
+        "turn_id", "caller", "ts", "received_at", "is_end"
     )
     return clean.groupBy("caller").applyInPandasWithState(
         _number_sessions,
