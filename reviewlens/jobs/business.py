@@ -102,3 +102,7 @@ def most_tipped_named(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.orphan_tips(_tip(spark, data_dir), _business(spark, data_dir))
+
+
+def tip_activity_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.tip_activity_by_business(_business(spark, data_dir), _tip(spark, data_dir))

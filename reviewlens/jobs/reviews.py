@@ -113,3 +113,14 @@ def cold_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ratings_overview(_triples(spark, data_dir))
+
+
+def monthly_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    review = _review(spark, data_dir)
+    return V.monthly_review_activity(review, R.rating_triples(review))
+
+
+def user_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    review = _review(spark, data_dir)
+    users = read_table(spark, data_dir, "users")
+    return V.user_review_profile(users, review, R.rating_triples(review))

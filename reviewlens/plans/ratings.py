@@ -22,7 +22,9 @@ def rating_triples(review: DataFrame) -> DataFrame:
         & F.col("business_id").isNotNull()
         & F.col("stars").between(1.0, 5.0)
     ).select("review_id", "user_id", "business_id", "stars")
-    return valid.dropDuplicates(["review_id"])
+    # Rows sharing a review id are copies, so a distinct over the four columns keeps one per
+    # review; grouping on all columns lets Spark use hash aggregation with no buffer.
+    return valid.distinct()
 
 
 def dense_index(ratings: DataFrame, column: str, partitions: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ sees one row per business instead of one per review.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.profiling import describe_columns
@@ -115,7 +115,7 @@ def most_reviewed_businesses(business: DataFrame, ratings: DataFrame, k: int = 1
 def orphan_reviews(review: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
     """Reviews whose business or user id is present but unknown: ``(review_id,
     missing_business, missing_user)``, one row per review id."""
-    reviews = review.select("review_id", "user_id", "business_id").dropDuplicates(["review_id"])
+    reviews = review.select("review_id", "user_id", "business_id").distinct()
     listed = (
         business.select("business_id").where(F.col("business_id").isNotNull()).distinct()
         .withColumn("_b", F.lit(True))
@@ -179,3 +179,52 @@ def star_quantiles_by_city(
             for q, name in zip(quantiles, names)
         ],
     )
+
+
+# Layout of review and tip dates in the feeds.
+DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def parsed_date(col: str) -> Column:
+    """The feed's date text as a timestamp; null when it does not match ``DATE_FORMAT`` or
+    names an impossible date."""
+    return F.try_to_timestamp(F.col(col), F.lit(DATE_FORMAT))
+
+
+def monthly_review_activity(review: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per business and calendar month of the review date: ``(business_id, month, reviews,
+    mean_stars, positive_share)`` over usable reviews; reviews whose date does not parse fall
+    under a null month. Aggregation is partial-then-final, so a business with a large share
+    of the reviews costs no more than any other."""
+    dated = ratings.join(
+        review.select("review_id", parsed_date("date").alias("_at")).distinct(), "review_id"
+    )
+    month = F.to_date(F.date_trunc("month", F.col("_at"))).alias("month")
+    return dated.groupBy("business_id", month).agg(
+        F.count("*").alias("reviews"),
+        F.avg("stars").alias("mean_stars"),
+        F.avg((F.col("stars") > 3).cast("double")).alias("positive_share"),
+    )
+
+
+def user_review_profile(users: DataFrame, review: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per listed user: ``(user_id, name, fans, reviews, mean_stars, businesses,
+    first_review, last_review)`` over usable reviews; users without reviews get 0 and nulls.
+    Reviews are aggregated per user before the join with the profiles."""
+    dated = ratings.join(
+        review.select("review_id", parsed_date("date").alias("_at")).distinct(), "review_id"
+    )
+    per_user = dated.groupBy("user_id").agg(
+        F.count("*").alias("reviews"),
+        F.avg("stars").alias("mean_stars"),
+        F.count_distinct("business_id").alias("businesses"),
+        F.min("_at").alias("first_review"),
+        F.max("_at").alias("last_review"),
+    )
+    profiles = users.where(F.col("user_id").isNotNull()).select("user_id", "name", "fans")
+    joined = profiles.join(per_user, "user_id", "left")
+    return joined.select(
+        "user_id", "name", "fans",
+        F.coalesce("reviews", F.lit(0)).alias("reviews"), "mean_stars",
+        F.coalesce("businesses", F.lit(0)).alias("businesses"), "first_review", "last_review",
+    )

@@ -88,3 +88,20 @@ def orphan_tips(tip: DataFrame, business: DataFrame) -> DataFrame:
     )
     listed = business.select("business_id").where(F.col("business_id").isNotNull())
     return counts.join(listed, "business_id", "left_anti")
+
+
+def tip_activity_by_business(business: DataFrame, tip: DataFrame) -> DataFrame:
+    """Per listed business id: ``(business_id, tips, complimented, tippers)``, the tip rows,
+    those with at least one compliment, and distinct non-null tippers. Tips are aggregated
+    per business before the join with the listings."""
+    per = tip.groupBy("business_id").agg(
+        F.count("*").alias("tips"),
+        F.count(F.when(F.col("compliment_count") > 0, True)).alias("complimented"),
+        F.count_distinct("user_id").alias("tippers"),
+    )
+    listed = business.select("business_id").where(F.col("business_id").isNotNull()).distinct()
+    joined = listed.join(per, "business_id", "left")
+    return joined.select(
+        "business_id",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("tips", "complimented", "tippers")],
+    )

@@ -25,6 +25,7 @@ QUERIES = [
     "top_complimented_tips_per_business",
     "most_tipped_named",
     "orphan_tips",
+    "tip_activity_by_business",
 ]
 
 

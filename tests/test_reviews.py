@@ -26,6 +26,8 @@ QUERIES = [
     "business_mean_baseline_rmse",
     "cold_test_rows",
     "ratings_overview",
+    "monthly_review_activity",
+    "user_review_profile",
 ]
 
 
