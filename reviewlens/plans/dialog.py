@@ -138,7 +138,12 @@ def with_output(turns: DataFrame) -> DataFrame:
 def reply_items(turns: DataFrame) -> DataFrame:
     """One row per text item of each valid payload: the turn's columns plus ``item_pos``
     (position among all items), ``text`` and ``intents``."""
-    parsed = with_output(turns).where(F.col("valid"))
+    return parsed_items(with_output(turns))
+
+
+def parsed_items(turns: DataFrame) -> DataFrame:
+    """``reply_items`` for turns that already carry ``valid``, ``items`` and ``intents``."""
+    parsed = turns.where(F.col("valid"))
     keep = [c for c in parsed.columns if c not in ("items", "payload", "valid")]
     exploded = parsed.select(*keep, F.posexplode("items").alias("item_pos", "item"))
     return exploded.where(F.col("item.response_type") == "text").select(
@@ -393,6 +398,28 @@ def best_names(
     )
 
 
+def _distinct_requests(requests: DataFrame) -> DataFrame:
+    """The distinct (city, category) of well-formed requests, checkpointed: they are few and
+    used three times, and the checkpoint runs the log's de-duplication and parsing once
+    instead of once per use."""
+    shared_dir(requests.sparkSession)
+    return (
+        requests.where(~F.col("malformed")).select("city", "category").distinct().checkpoint()
+    )
+
+
+def _with_answers(requests: DataFrame, names: DataFrame) -> DataFrame:
+    """Adds ``names`` and ``answer`` to search requests from the best names per (city,
+    category): an empty list when nothing matched, nulls when the request is malformed."""
+    ok = ~F.col("malformed")
+    joined = requests.join(names, ["city", "category"], "left")
+    listed = F.when(ok, F.coalesce("names", F.array().cast("array<string>")))
+    answer = F.when(
+        ok, F.format_string(ANSWER_TEMPLATE, F.col("city"), F.array_join(listed, ", "))
+    )
+    return joined.withColumn("names", listed).withColumn("answer", answer)
+
+
 def answer_requests(
     requests: DataFrame, business: DataFrame, k: int = 3, min_stars: float = 4
 ) -> DataFrame:
@@ -403,20 +430,9 @@ def answer_requests(
     the best names are found once per such pair, and the answers are joined back. A request
     without a match gets an empty list; a malformed one gets null names and answer.
     """
-    ok = ~F.col("malformed")
-    # The distinct requests are few and used three times below; checkpointing them runs the
-    # log's de-duplication and parsing once instead of once per use.
-    shared_dir(requests.sparkSession)
-    wanted = requests.where(ok).select("city", "category").distinct().checkpoint()
-    names = best_names(business, wanted, k, min_stars)
-    joined = requests.join(names, ["city", "category"], "left")
-    listed = F.when(ok, F.coalesce("names", F.array().cast("array<string>")))
-    answer = F.when(
-        ok, F.format_string(ANSWER_TEMPLATE, F.col("city"), F.array_join(listed, ", "))
-    )
-    return joined.select(
-        "turn_id", "item_pos", "category", "city", "malformed",
-        listed.alias("names"), answer.alias("answer"),
+    names = best_names(business, _distinct_requests(requests), k, min_stars)
+    return _with_answers(requests, names).select(
+        "turn_id", "item_pos", "category", "city", "malformed", "names", "answer"
     )
 
 
@@ -456,44 +472,45 @@ def reply_transcripts(
     intent_pos) order says its text, a search says ``lead_in`` and then its answer (nothing
     more when malformed), and the turn closes with ``follow_up`` after speech or
     ``usage_hint`` after a greeting.
+
+    The log is de-duplicated and parsed once (checkpointed). Answers are attached to search
+    rows by (city, category); the closing prompt joins the spoken pieces through a union, and
+    one grouping per turn orders them.
     """
-    clean = with_output(clean_turns(first_deliveries(turns)))
-    speaking = clean.where(F.col("valid") & (F.size("items") > 0)).select("turn_id", "speech")
-    routed = with_routes(with_directives(reply_items(clean.drop("valid", "items", "intents"))))
-    searches = with_slots(routed.where(F.col("action") == "search"))
-    answers = answer_requests(searches, business, k, min_stars).select(
-        "turn_id", "item_pos", "answer"
-    )
-    rows = routed.join(answers, ["turn_id", "item_pos"], "left")
-    said = (
-        F.when(
-            F.col("action") == "search",
-            F.when(F.col("answer").isNull(), F.array(F.lit(lead_in))).otherwise(
-                F.array(F.lit(lead_in), F.col("answer"))
-            ),
-        )
-        .otherwise(F.array(F.col("text")))
+    shared_dir(turns.sparkSession)
+    parsed = with_output(clean_turns(first_deliveries(turns))).drop("payload").checkpoint()
+    routed = with_routes(with_directives(parsed_items(parsed)))
+    is_search = F.col("action") == "search"
+    searches = with_slots(routed.where(is_search))
+    names = best_names(business, _distinct_requests(searches), k, min_stars)
+    answered = _with_answers(searches, names)
+    said_search = F.when(F.col("answer").isNull(), F.array(F.lit(lead_in))).otherwise(
+        F.array(F.lit(lead_in), F.col("answer"))
+    )
+    piece = ["turn_id", "item_pos", "intent_pos", "action", "text"]
+    pieces = answered.select(*piece, said_search.alias("said")).unionByName(
+        routed.where(~is_search).select(*piece, F.array(F.col("text")).alias("said"))
+    )
+    closing = parsed.where(F.col("valid") & (F.size("items") > 0)).select(
+        "turn_id",
+        F.lit(2**31 - 1).alias("item_pos"),
+        F.lit(None).cast("int").alias("intent_pos"),
+        F.lit("close").alias("action"),
+        F.lit(None).cast("string").alias("text"),
+        F.array(
+            F.when(F.col("speech") != "", F.lit(follow_up)).otherwise(F.lit(usage_hint))
+        ).alias("said"),
     )
     is_end = F.col("action") == "end"
-    per_turn = rows.groupBy("turn_id").agg(
+    per_turn = pieces.unionByName(closing).groupBy("turn_id").agg(
         F.max(is_end).alias("_has_end"),
         F.min_by("text", F.when(is_end, F.struct("item_pos", "intent_pos"))).alias("_end_text"),
-        F.array_sort(
-            F.collect_list(F.struct("item_pos", "intent_pos", said.alias("said")))
-        ).alias("_pieces"),
-    )
-    closing = F.when(F.col("speech") != "", F.lit(follow_up)).otherwise(F.lit(usage_hint))
-    body = F.flatten(
-        F.coalesce(
-            F.transform("_pieces", lambda p: p["said"]), F.array().cast("array<array<string>>")
-        )
+        F.array_sort(F.collect_list(F.struct("item_pos", "intent_pos", "said"))).alias("_pieces"),
     )
-    spoken = F.when(
-        F.coalesce("_has_end", F.lit(False)), F.array(F.col("_end_text"))
-    ).otherwise(F.concat(body, F.array(closing)))
-    return speaking.join(per_turn, "turn_id", "left").select(
-        "turn_id", F.posexplode(spoken).alias("position", "text")
+    spoken = F.when(F.col("_has_end"), F.array(F.col("_end_text"))).otherwise(
+        F.flatten(F.transform("_pieces", lambda p: p["said"]))
     )
+    return per_turn.select("turn_id", F.posexplode(spoken).alias("position", "text"))
 
 
 def dialog_log_quality(turns: DataFrame) -> DataFrame:
