@@ -90,9 +90,8 @@ def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     triples = _triples(spark, data_dir)
-    return R.encode_ratings(
-        triples, R.dense_index(triples, "user_id"), R.dense_index(triples, "business_id")
-    )
+    users, businesses = R.dictionaries(triples)
+    return R.encode_ratings(triples, users, businesses)
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

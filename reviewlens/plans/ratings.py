@@ -27,21 +27,33 @@ def rating_triples(review: DataFrame) -> DataFrame:
     return valid.distinct()
 
 
-def dense_index(ratings: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
-    """Dictionary ``(id, idx, count)`` for one id column: ids numbered 0, 1, 2, ... by rating
-    count descending, then id ascending by code point.
-
-    No step holds all ids in one place. Counts are range-partitioned on (count desc, id),
-    which makes partition order the global order, and sorted within each partition; the
-    position of a row inside its partition plus the number of ids in earlier partitions is
-    its index. The numbered table is checkpointed so that positions stay fixed if a task is
-    re-run, and the per-partition offsets (one row per partition) are broadcast.
+def dense_indexes(
+    ratings: DataFrame, columns=("user_id", "business_id"), partitions: int | None = None
+) -> DataFrame:
+    """Dictionaries ``(column, id, idx, count)`` for several id columns at once: within each
+    column, ids are numbered 0, 1, 2, ... by rating count descending, then id ascending by
+    code point.
+
+    No step holds all ids in one place. Counts are range-partitioned on (column, count desc,
+    id), which makes partition order the global order, and sorted within each partition; the
+    position of a row among the rows of its column inside its partition, plus the number of
+    ids of that column in earlier partitions, is its index. The numbered table is
+    checkpointed so that positions stay fixed if a task is re-run; the offsets (one row per
+    partition and column) are broadcast. All columns share one sampling pass and one
+    checkpoint.
     """
     spark = ratings.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("count").desc(), F.col("id").asc()]
-    counts = ratings.groupBy(F.col(column).alias("id")).agg(F.count("*").alias("count"))
+    ids = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("id")) for c in columns])
+    ).alias("key")
+    counts = (
+        ratings.select(ids)
+        .groupBy(F.col("key.column").alias("column"), F.col("key.id").alias("id"))
+        .agg(F.count("*").alias("count"))
+    )
+    order = [F.col("column").asc(), F.col("count").desc(), F.col("id").asc()]
     numbered = (
         counts.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -49,26 +61,38 @@ def dense_index(ratings: DataFrame, column: str, partitions: int | None = None)
         .withColumn("pos", F.monotonically_increasing_id())
         .checkpoint()
     )
-    sizes = numbered.groupBy("part").agg(F.count("*").alias("n"), F.min("pos").alias("first"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy("column", "part").agg(
+        F.count("*").alias("n"), F.min("pos").alias("first")
+    )
+    before = (
+        Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    )
     offsets = sizes.select(
-        "part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
+        "column", "part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     )
-    return numbered.join(F.broadcast(offsets), "part").select(
+    return numbered.join(F.broadcast(offsets), ["column", "part"]).select(
+        "column",
         "id",
         (F.col("offset") + F.col("pos") - F.col("first")).cast("int").alias("idx"),
         "count",
     )
 
 
+def dense_index(ratings: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
+    """Dictionary ``(id, idx, count)`` of one id column (see ``dense_indexes``)."""
+    return dense_indexes(ratings, (column,), partitions).drop("column")
+
+
 def index_ids(ratings: DataFrame) -> DataFrame:
     """Both dictionaries in one table: ``(column, id, idx, count)`` with column 'user_id' or
     'business_id'."""
-    parts = [
-        dense_index(ratings, c).select(F.lit(c).alias("column"), "id", "idx", "count")
-        for c in ("user_id", "business_id")
-    ]
-    return parts[0].unionByName(parts[1])
+    return dense_indexes(ratings, ("user_id", "business_id"))
+
+
+def dictionaries(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The user and business dictionaries ``(id, idx, count)``, built in one pass."""
+    both = dense_indexes(ratings, ("user_id", "business_id"))
+    return tuple(both.where(F.col("column") == c).drop("column") for c in ("user_id", "business_id"))
 
 
 def encode_ratings(ratings: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -127,3 +127,13 @@ def test_positive_flag_nulls(spark):
 
     flags = {r[0]: r[3] for r in positive_review_flags(df).collect()}
     assert flags == {"a": False, "c": True, "d": None}
+
+
+def test_combined_dictionaries_restart_numbering_per_column(spark, data_root):
+    triples = R.rating_triples(read_table(spark, f"{data_root}/odd", "review"))
+    rows = R.dense_indexes(triples, ("user_id", "business_id"), partitions=7).collect()
+    for column in ("user_id", "business_id"):
+        part = sorted((r for r in rows if r["column"] == column), key=lambda r: r["idx"])
+        assert [r["idx"] for r in part] == list(range(len(part)))
+        keys = [(-r["count"], r["id"]) for r in part]
+        assert keys == sorted(keys)
