@@ -181,14 +181,17 @@ def star_quantiles_by_city(
     )
 
 
-# Layout of review and tip dates in the feeds.
+# Layout of review and tip dates in the feeds; the text is UTC.
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def parsed_date(col: str) -> Column:
-    """The feed's date text as a timestamp; null when it does not match ``DATE_FORMAT`` or
-    names an impossible date."""
-    return F.try_to_timestamp(F.col(col), F.lit(DATE_FORMAT))
+def valid_date(col: str) -> Column:
+    """The feed's date text when it matches ``DATE_FORMAT`` and names a real time, else null.
+
+    The text is kept rather than turned into a timestamp, so results do not depend on the
+    session time zone; being fixed-width, it sorts in time order."""
+    parsed = F.try_to_timestamp(F.col(col), F.lit(DATE_FORMAT))
+    return F.when(parsed.isNotNull() & (F.char_length(col) == 19), F.col(col))
 
 
 def monthly_review_activity(review: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -197,9 +200,9 @@ def monthly_review_activity(review: DataFrame, ratings: DataFrame) -> DataFrame:
     under a null month. Aggregation is partial-then-final, so a business with a large share
     of the reviews costs no more than any other."""
     dated = ratings.join(
-        review.select("review_id", parsed_date("date").alias("_at")).distinct(), "review_id"
+        review.select("review_id", valid_date("date").alias("_at")).distinct(), "review_id"
     )
-    month = F.to_date(F.date_trunc("month", F.col("_at"))).alias("month")
+    month = F.to_date(F.concat(F.substring("_at", 1, 7), F.lit("-01"))).alias("month")
     return dated.groupBy("business_id", month).agg(
         F.count("*").alias("reviews"),
         F.avg("stars").alias("mean_stars"),
@@ -209,10 +212,11 @@ def monthly_review_activity(review: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def user_review_profile(users: DataFrame, review: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per listed user: ``(user_id, name, fans, reviews, mean_stars, businesses,
-    first_review, last_review)`` over usable reviews; users without reviews get 0 and nulls.
-    Reviews are aggregated per user before the join with the profiles."""
+    first_review, last_review)`` over usable reviews, the first and last review times as
+    date text; users without reviews get 0 and nulls. Reviews are aggregated per user
+    before the join with the profiles."""
     dated = ratings.join(
-        review.select("review_id", parsed_date("date").alias("_at")).distinct(), "review_id"
+        review.select("review_id", valid_date("date").alias("_at")).distinct(), "review_id"
     )
     per_user = dated.groupBy("user_id").agg(
         F.count("*").alias("reviews"),

@@ -6,10 +6,10 @@ WITH triples AS (
 ), dated AS (
   SELECT t.*, d.parsed_at
   FROM triples t
-  JOIN (SELECT DISTINCT review_id, try_strptime(date, '%Y-%m-%d %H:%M:%S') AS parsed_at FROM review) d
+  JOIN (SELECT DISTINCT review_id, CASE WHEN try_strptime(date, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND length(date) = 19 THEN date END AS parsed_at FROM review) d
     USING (review_id)
 )
-SELECT business_id, CAST(date_trunc('month', parsed_at) AS DATE) AS month, count(*) AS reviews,
+SELECT business_id, CAST(substr(parsed_at, 1, 7) || '-01' AS DATE) AS month, count(*) AS reviews,
        avg(stars) AS mean_stars, avg(CASE WHEN stars > 3 THEN 1.0 ELSE 0.0 END) AS positive_share
 FROM dated
-GROUP BY business_id, CAST(date_trunc('month', parsed_at) AS DATE)
+GROUP BY business_id, CAST(substr(parsed_at, 1, 7) || '-01' AS DATE)

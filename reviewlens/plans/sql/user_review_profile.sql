@@ -6,7 +6,7 @@ WITH triples AS (
 ), dated AS (
   SELECT t.*, d.parsed_at
   FROM triples t
-  JOIN (SELECT DISTINCT review_id, try_strptime(date, '%Y-%m-%d %H:%M:%S') AS parsed_at FROM review) d
+  JOIN (SELECT DISTINCT review_id, CASE WHEN try_strptime(date, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND length(date) = 19 THEN date END AS parsed_at FROM review) d
     USING (review_id)
 ), per AS (
   SELECT user_id, count(*) AS reviews, avg(stars) AS mean_stars,
