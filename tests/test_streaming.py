@@ -104,3 +104,19 @@ def test_demand_stream_equals_batch_counts(spark, data_root, scratch, log_folder
         counts[key] = counts.get(key, 0) + 1
     want = [(c, g, n) for (c, g), n in counts.items()]
     assert _rows(got) == sorted((tuple(normalize(v) for v in r) for r in want), key=repr)
+
+
+def test_bounded_dedupe_state_gives_same_answers_within_horizon(spark, data_root, scratch, log_folder):
+    business = read_table(spark, f"{data_root}/odd", "business")
+    out, ckpt = os.path.join(scratch, "answers"), os.path.join(scratch, "ck")
+    A.stream_answers(
+        turn_stream(spark, log_folder, files_per_trigger=1), business, out, ckpt, horizon="2 days"
+    )
+    _finish_log(data_root, log_folder)
+    A.stream_answers(
+        turn_stream(spark, log_folder, files_per_trigger=1), business, out, ckpt, horizon="2 days"
+    )
+    got = A.read_answers(spark, out)
+    raw = read_table(spark, f"{data_root}/odd", "dialog_turn")
+    want = D.answer_requests(D.search_requests(raw), business)
+    assert _rows(got) == _rows(want)
