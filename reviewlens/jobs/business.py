@@ -18,58 +18,73 @@ def _tip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def businesses_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business records per state, smallest count first; null is a state of its own."""
     return B.businesses_per_state(_business(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five states with most business records, ranked."""
     return B.top_states(_business(spark, data_dir))
 
 
 def businesses_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business records per city within Georgia; city text compared exactly."""
     return B.businesses_per_city(_business(spark, data_dir))
 
 
 def search_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mexican places in North Las Vegas rated 4 or more, grouped by name, categories,
+    stars and hours."""
     return B.search_businesses(_business(spark, data_dir), "Mexican")
 
 
 def top_business_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the three best groups of the Mexican search in North Las Vegas."""
     return B.top_business_names(_business(spark, data_dir))
 
 
 def business_star_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per (business id, stars); a count above one reveals a repeated record."""
     return B.business_star_counts(_business(spark, data_dir))
 
 
 def businesses_by_state_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business record, state descending with nulls last."""
     return B.businesses_by_state_desc(_business(spark, data_dir))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per whole categories string."""
     return B.category_counts(_business(spark, data_dir))
 
 
 def category_counts_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per categories string among strings containing 'Auto'."""
     return B.category_counts_matching(_business(spark, data_dir))
 
 
 def price_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per price level; null and the text 'None' are separate groups."""
     return B.price_range_counts(_business(spark, data_dir))
 
 
 def unpriced_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per categories string among listings priced as the text 'None'."""
     return B.unpriced_category_counts(_business(spark, data_dir))
 
 
 def category_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct businesses per category tag, tags split from the categories string."""
     return B.category_tag_counts(_business(spark, data_dir))
 
 
 def city_category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best-rated names per city and category tag, for answering searches by lookup."""
     return B.city_category_leaders(_business(spark, data_dir))
 
 
 def repeated_business_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business ids with several records, and how many distinct records they have."""
     return B.repeated_business_records(_business(spark, data_dir))
 
 
@@ -79,10 +94,12 @@ def business_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_tipped_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business ids with more than one tip, most tipped first."""
     return T.most_tipped_businesses(_tip(spark, data_dir))
 
 
 def compliment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips per compliment count, among complimented tips."""
     return T.compliment_histogram(_tip(spark, data_dir))
 
 
@@ -93,16 +110,20 @@ def complimented_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_complimented_tips_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most complimented tips of every business."""
     return T.top_complimented_tips_per_business(_tip(spark, data_dir))
 
 
 def most_tipped_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most tipped businesses with their names and complimented-tip counts."""
     return T.most_tipped_named(_business(spark, data_dir), _tip(spark, data_dir))
 
 
 def orphan_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tipped business ids that match no listing, with their tip counts."""
     return T.orphan_tips(_tip(spark, data_dir), _business(spark, data_dir))
 
 
 def tip_activity_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips, complimented tips and distinct tippers per listed business."""
     return T.tip_activity_by_business(_business(spark, data_dir), _tip(spark, data_dir))

@@ -12,36 +12,43 @@ from reviewlens.sources.tables import read_table
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean review table, one row per review, invalid rows quarantined."""
     raw = read_table(spark, data_dir, "review")
     return L.load_reviews(raw, fresh_path(spark, "load")).table
 
 
 def load_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business table, one row per id, invalid rows quarantined, conflicts listed."""
     raw = read_table(spark, data_dir, "business")
     return L.load_businesses(raw, fresh_path(spark, "load")).table
 
 
 def load_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean tip table without repeated rows, invalid rows quarantined."""
     raw = read_table(spark, data_dir, "tip")
     return L.load_tips(raw, fresh_path(spark, "load")).table
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User table, one row per user id, rows without id quarantined."""
     raw = read_table(spark, data_dir, "users")
     return L.load_users(raw, fresh_path(spark, "load")).table
 
 
 def load_caller_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller dimension, one entry per phone number."""
     raw = read_table(spark, data_dir, "caller_directory")
     return L.load_caller_directory(raw, fresh_path(spark, "load")).table
 
 
 def load_dialog_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed turn table, one row per turn, unparsable payloads quarantined."""
     raw = read_table(spark, data_dir, "dialog_turn")
     return L.load_dialog_turns(raw, fresh_path(spark, "load")).table
 
 
 def export_state_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arizona businesses joined with their reviews, saved as JSON lines and read back."""
     return E.export_state_reviews(
         read_table(spark, data_dir, "business"),
         read_table(spark, data_dir, "review"),
@@ -50,12 +57,14 @@ def export_state_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_business_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business ids and names saved as JSON lines and read back."""
     return E.export_business_names(
         read_table(spark, data_dir, "business"), fresh_path(spark, "export", "business_names")
     )
 
 
 def shrink_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """200-row extracts of reviews, users and businesses saved as JSON lines."""
     return E.shrink_datasets(
         read_table(spark, data_dir, "review"),
         read_table(spark, data_dir, "users"),

@@ -28,6 +28,7 @@ def _first_deliveries_table(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_dedupe_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log streamed into a table holding each turn's first delivery."""
     table = _first_deliveries_table(spark, data_dir)
     return spark.read.schema(DIALOG_TURN).parquet(table)
 
@@ -44,14 +45,15 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search requests answered micro-batch by micro-batch as the log streams in."""
     out = fresh_path(spark, "stream", "answers")
-    A.stream_answers(
-        _log(spark, data_dir), read_table(spark, data_dir, "business"), f"{out}/table", f"{out}/checkpoint"
-    )
+    business = read_table(spark, data_dir, "business")
+    A.stream_answers(_log(spark, data_dir), business, f"{out}/table", f"{out}/checkpoint")
     return A.read_answers(spark, f"{out}/table")
 
 
 def stream_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of search requests per city and category as the log streams in."""
     out = fresh_path(spark, "stream", "demand")
     A.stream_search_demand(_log(spark, data_dir), f"{out}/table", f"{out}/checkpoint")
     return A.read_latest_counts(spark, f"{out}/table")
