@@ -6,4 +6,4 @@ Batch, machine-learning and streaming jobs over the feeds of a local-business re
 ``jobs`` package binds them to tables stored in a folder.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

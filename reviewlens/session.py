@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans joins and shuffle sizes from
-# measured statistics, splits skewed join partitions and coalesces small ones.
+# measured statistics, splits skewed join partitions and coalesces small ones to the advisory
+# size rather than keeping many tiny tasks.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
