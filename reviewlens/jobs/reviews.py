@@ -146,3 +146,8 @@ def user_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     review = _review(spark, data_dir)
     users = read_table(spark, data_dir, "users")
     return V.user_review_profile(users, review, R.rating_triples(review))
+
+
+def review_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and malformed review dates per business, with the valid date range."""
+    return V.review_date_quality(_review(spark, data_dir))

@@ -232,3 +232,24 @@ def user_review_profile(users: DataFrame, review: DataFrame, ratings: DataFrame)
         F.coalesce("reviews", F.lit(0)).alias("reviews"), "mean_stars",
         F.coalesce("businesses", F.lit(0)).alias("businesses"), "first_review", "last_review",
     )
+
+
+def review_date_quality(review: DataFrame) -> DataFrame:
+    """Date problems per business in the raw review feed, rows counted as delivered:
+    ``(business_id, rows, missing_date, bad_date, earliest, latest)``. A date is missing when
+    null or empty, bad when present but not a real time in ``DATE_FORMAT``; earliest and
+    latest are the valid date texts."""
+    date = F.col("date")
+    missing = date.isNull() | (date == "")
+    valid = valid_date("date")
+    return (
+        review.where(F.col("business_id").isNotNull())
+        .groupBy("business_id")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count(F.when(missing, True)).alias("missing_date"),
+            F.count(F.when(~missing & valid.isNull(), True)).alias("bad_date"),
+            F.min(valid).alias("earliest"),
+            F.max(valid).alias("latest"),
+        )
+    )

@@ -28,6 +28,7 @@ QUERIES = [
     "ratings_overview",
     "monthly_review_activity",
     "user_review_profile",
+    "review_date_quality",
 ]
 
 
