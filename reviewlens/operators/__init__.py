@@ -3,5 +3,9 @@
 from reviewlens.operators.dedupe import first_per_key
 from reviewlens.operators.profiling import describe_columns, preview, schema_report
 from reviewlens.operators.ranking import top_k
+from reviewlens.operators.skew import hot_keys, salted_join
 
-__all__ = ["describe_columns", "first_per_key", "preview", "schema_report", "top_k"]
+__all__ = [
+    "describe_columns", "first_per_key", "hot_keys", "preview", "salted_join", "schema_report",
+    "top_k",
+]

@@ -1,0 +1,61 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float = 0.01) -> DataFrame:
+    """Key values that hold at least ``fraction`` of the rows of ``df`` (null keys left out).
+
+    There can be at most ``1 / fraction`` of them, so the result has a proven size bound and
+    may be broadcast. Only the key columns are read, and the row count is one number.
+    """
+    total = df.count()
+    threshold = max(1.0, fraction * total)
+    present = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    counts = present.groupBy(*keys).agg(F.count("*").alias("_n"))
+    return counts.where(F.col("_n") >= threshold).select(*keys)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    fraction: float = 0.01,
+    salts: int = 64,
+) -> DataFrame:
+    """``big.join(small, keys, how)`` for ``how`` 'inner' or 'left', with hot keys spread.
+
+    Keys holding at least ``fraction`` of ``big``'s rows (at most ``1 / fraction`` keys,
+    marked through a broadcast of that bounded list) are split into ``salts`` buckets: each
+    ``big`` row of a hot key goes to the bucket given by a hash of the whole row, and the
+    ``small`` rows of hot keys are repeated once per bucket. Other keys keep bucket 0. The
+    shuffled join on (keys, bucket) then sends no hot key to a single task, and the result
+    equals the plain join. Rows that are exact copies share a bucket.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    keys = list(keys)
+    marks = F.broadcast(hot_keys(big, keys, fraction).withColumn("_hot", F.lit(True)))
+    is_hot = F.col("_hot").isNotNull()
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    big_salted = (
+        big.join(marks, keys, "left")
+        .withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+        .drop("_hot")
+    )
+    buckets = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = (
+        small.join(marks, keys, "left").withColumn("_salt", F.explode(buckets)).drop("_hot")
+    )
+    joined = big_salted.join(small_salted, [*keys, "_salt"], how).drop("_salt")
+    others = [c for c in big.columns if c not in keys] + [
+        c for c in small.columns if c not in keys
+    ]
+    return joined.select(*keys, *others)

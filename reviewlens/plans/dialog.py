@@ -16,6 +16,7 @@ from reviewlens.functions.payload import generic_items, intent_names, parsed_out
 from reviewlens.functions.text import contains_text, strip_ws
 from reviewlens.operators.dedupe import first_per_key
 from reviewlens.operators.ranking import top_k
+from reviewlens.operators.skew import salted_join
 from reviewlens.plans.business import search_order
 from reviewlens.session import shared_dir
 
@@ -88,8 +89,9 @@ def identify_callers(turns: DataFrame, directory: DataFrame) -> DataFrame:
     entries = caller_dimension(directory).select(
         F.col("phone").alias("caller"), "name", "email", F.lit(True).alias("_listed")
     )
-    joined = turns.select("turn_id", "caller").join(
-        entries.where(F.col("caller") != ""), "caller", "left"
+    # One line may place a large share of the calls: its turns are spread over buckets.
+    joined = salted_join(
+        turns.select("turn_id", "caller"), entries.where(F.col("caller") != ""), ["caller"], "left"
     )
     listed = F.coalesce(F.col("_listed"), F.lit(False))
     return joined.select(
@@ -412,7 +414,8 @@ def _with_answers(requests: DataFrame, names: DataFrame) -> DataFrame:
     """Adds ``names`` and ``answer`` to search requests from the best names per (city,
     category): an empty list when nothing matched, nulls when the request is malformed."""
     ok = ~F.col("malformed")
-    joined = requests.join(names, ["city", "category"], "left")
+    # A popular (city, category) may hold a large share of the requests.
+    joined = salted_join(requests, names, ["city", "category"], "left")
     listed = F.when(ok, F.coalesce("names", F.array().cast("array<string>")))
     answer = F.when(
         ok, F.format_string(ANSWER_TEMPLATE, F.col("city"), F.array_join(listed, ", "))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import md5_bucket
+from reviewlens.operators.skew import salted_join
 from reviewlens.session import shared_dir
 
 
@@ -186,7 +187,9 @@ def cold_test_rows(split: DataFrame) -> DataFrame:
     users = train.select("user_id").distinct().withColumn("_u", F.lit(True))
     businesses = train.select("business_id").distinct().withColumn("_b", F.lit(True))
     test = split.where(F.col("split") == "test")
-    flagged = test.join(users, "user_id", "left").join(businesses, "business_id", "left")
+    # A business or user may hold a large share of the ratings: its rows are spread.
+    by_user = salted_join(test, users, ["user_id"], "left")
+    flagged = salted_join(by_user, businesses, ["business_id"], "left")
     return flagged.where(F.col("_u").isNull() | F.col("_b").isNull()).select(
         "review_id",
         "user_id",

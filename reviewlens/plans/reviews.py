@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.profiling import describe_columns
 from reviewlens.operators.ranking import top_k
+from reviewlens.operators.skew import salted_join
 from reviewlens.plans.business import listed_names
 
 
@@ -124,7 +125,10 @@ def orphan_reviews(review: DataFrame, business: DataFrame, users: DataFrame) ->
         users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
         .withColumn("_u", F.lit(True))
     )
-    flagged = reviews.join(listed, "business_id", "left").join(known, "user_id", "left")
+    # A business or user may hold a large share of the reviews: its rows are spread.
+    flagged = salted_join(
+        salted_join(reviews, listed, ["business_id"], "left"), known, ["user_id"], "left"
+    )
     missing_business = F.col("business_id").isNotNull() & F.col("_b").isNull()
     missing_user = F.col("user_id").isNotNull() & F.col("_u").isNull()
     return flagged.where(missing_business | missing_user).select(
