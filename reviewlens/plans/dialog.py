@@ -170,6 +170,7 @@ def directive_parts(text: Column) -> tuple[Column, Column]:
 
 
 def with_directives(items: DataFrame) -> DataFrame:
+    """Adds ``directive`` and ``arguments`` of each item's text (see ``directive_parts``)."""
     directive, arguments = directive_parts(F.col("text"))
     return items.withColumn("directive", directive).withColumn("arguments", arguments)
 
@@ -401,13 +402,8 @@ def best_names(
 
 
 def _distinct_requests(requests: DataFrame) -> DataFrame:
-    """The distinct (city, category) of well-formed requests, checkpointed: they are few and
-    used three times, and the checkpoint runs the log's de-duplication and parsing once
-    instead of once per use."""
-    shared_dir(requests.sparkSession)
-    return (
-        requests.where(~F.col("malformed")).select("city", "category").distinct().checkpoint()
-    )
+    """The distinct (city, category) of well-formed requests."""
+    return requests.where(~F.col("malformed")).select("city", "category").distinct()
 
 
 def _with_answers(requests: DataFrame, names: DataFrame) -> DataFrame:
@@ -433,6 +429,10 @@ def answer_requests(
     the best names are found once per such pair, and the answers are joined back. A request
     without a match gets an empty list; a malformed one gets null names and answer.
     """
+    # The requests are read three times (distinct pairs, hot pairs, answers); checkpointing
+    # this small slice of the log runs its de-duplication and parsing once.
+    shared_dir(requests.sparkSession)
+    requests = requests.checkpoint()
     names = best_names(business, _distinct_requests(requests), k, min_stars)
     return _with_answers(requests, names).select(
         "turn_id", "item_pos", "category", "city", "malformed", "names", "answer"

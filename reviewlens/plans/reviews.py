@@ -116,7 +116,9 @@ def most_reviewed_businesses(business: DataFrame, ratings: DataFrame, k: int = 1
 def orphan_reviews(review: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
     """Reviews whose business or user id is present but unknown: ``(review_id,
     missing_business, missing_user)``, one row per review id."""
-    reviews = review.select("review_id", "user_id", "business_id").distinct()
+    # Copies of a review carry the same ids, so rows are flagged as delivered and only the
+    # orphans are de-duplicated; the hot-key counts then read just the key column.
+    reviews = review.select("review_id", "user_id", "business_id")
     listed = (
         business.select("business_id").where(F.col("business_id").isNotNull()).distinct()
         .withColumn("_b", F.lit(True))
@@ -131,8 +133,14 @@ def orphan_reviews(review: DataFrame, business: DataFrame, users: DataFrame) ->
     )
     missing_business = F.col("business_id").isNotNull() & F.col("_b").isNull()
     missing_user = F.col("user_id").isNotNull() & F.col("_u").isNull()
-    return flagged.where(missing_business | missing_user).select(
-        "review_id", missing_business.alias("missing_business"), missing_user.alias("missing_user")
+    return (
+        flagged.where(missing_business | missing_user)
+        .select(
+            "review_id",
+            missing_business.alias("missing_business"),
+            missing_user.alias("missing_user"),
+        )
+        .distinct()
     )
 
 
