@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -13,36 +14,58 @@ from reviewlens.schemas import DIALOG_TURN
 from reviewlens.streaming.source import run_to_end
 
 
-def _keep_first(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit the earliest delivery of a turn the first time the turn is seen; remember it."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values("received_at", kind="stable").head(1)
-    state.update((True,))
-    yield first
+def _first_keeper(expire: bool):
+    """The per-turn state function: emit the earliest delivery of a turn the first time the
+    turn is seen and remember it; with ``expire``, forget it once the watermark passes its
+    first delivery."""
 
+    def keep_first(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists or rows.empty:
+            return
+        first = rows.sort_values("received_at", kind="stable").head(1)
+        state.update((True,))
+        if expire:
+            state.setTimeoutTimestamp(int(first["_received_ms"].iloc[0]) + 1)
+        yield first.drop(columns="_received_ms")
 
-def first_delivery_stream(turns: DataFrame) -> DataFrame:
+    return keep_first
+
+
+def first_delivery_stream(turns: DataFrame, horizon: str | None = None) -> DataFrame:
     """Stream of the first delivery (smallest ``received_at``) of every turn.
 
     Keyed state remembers each turn id that was emitted, so a redelivery is dropped whether
     it comes in the same micro-batch, a later one, or after a restart from the checkpoint.
-    The state is spread over tasks by turn id.
+    The state is spread over tasks by turn id. Without ``horizon`` every turn id is kept;
+    with one (such as '2 days'), a turn is forgotten once the ``received_at`` watermark is
+    that far past its first delivery, which bounds the state but lets a redelivery later
+    than that through.
     """
-    return turns.groupBy("turn_id").applyInPandasWithState(
-        _keep_first,
+    timeout = GroupStateTimeout.NoTimeout
+    if horizon is not None:
+        turns = turns.withWatermark("received_at", horizon)
+        timeout = GroupStateTimeout.EventTimeTimeout
+    keyed = turns.withColumn("_received_ms", F.unix_millis("received_at"))
+    return keyed.groupBy("turn_id").applyInPandasWithState(
+        _first_keeper(horizon is not None),
         outputStructType=DIALOG_TURN,
         stateStructType="seen boolean",
         outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        timeoutConf=timeout,
     )
 
 
-def stream_dedupe_turns(turns: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def stream_dedupe_turns(
+    turns: DataFrame, table: str, checkpoint: str, horizon: str | None = None
+) -> StreamingQuery:
     """Append the first delivery of every turn to the Parquet table ``table``. The file sink
     commits each micro-batch once, so a restart neither loses nor repeats rows."""
-    writer = first_delivery_stream(turns).writeStream.format("parquet").option("path", table)
+    stream = first_delivery_stream(turns, horizon)
+    writer = stream.writeStream.format("parquet").option("path", table)
     return run_to_end(writer.outputMode("append"), checkpoint)

@@ -120,3 +120,15 @@ def test_bounded_dedupe_state_gives_same_answers_within_horizon(spark, data_root
     raw = read_table(spark, f"{data_root}/odd", "dialog_turn")
     want = D.answer_requests(D.search_requests(raw), business)
     assert _rows(got) == _rows(want)
+
+
+def test_dedupe_stream_with_horizon_keeps_first_deliveries(spark, data_root, scratch, log_folder):
+    table, ckpt = os.path.join(scratch, "first"), os.path.join(scratch, "ck")
+    for _ in range(2):
+        U.stream_dedupe_turns(
+            turn_stream(spark, log_folder, files_per_trigger=1), table, ckpt, horizon="2 days"
+        )
+        _finish_log(data_root, log_folder)
+    got = spark.read.schema(DIALOG_TURN).parquet(table)
+    want = D.first_deliveries(read_table(spark, f"{data_root}/odd", "dialog_turn")).drop("deliveries")
+    assert _rows(got) == _rows(want)
