@@ -127,3 +127,8 @@ def orphan_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_activity_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips, complimented tips and distinct tippers per listed business."""
     return T.tip_activity_by_business(_business(spark, data_dir), _tip(spark, data_dir))
+
+
+def tip_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and malformed tip dates per business, with the valid date range."""
+    return T.tip_date_quality(_tip(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.ranking import top_k
 from reviewlens.plans.business import listed_names
+from reviewlens.plans.reviews import valid_date
 
 
 def tip_order():
@@ -105,3 +106,18 @@ def tip_activity_by_business(business: DataFrame, tip: DataFrame) -> DataFrame:
         "business_id",
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("tips", "complimented", "tippers")],
     )
+
+
+def tip_date_quality(tip: DataFrame) -> DataFrame:
+    """Date problems per business in the raw tip feed, rows counted as delivered:
+    ``(business_id, rows, missing_date, bad_date, earliest, latest)``, as for reviews."""
+    date = F.col("date")
+    missing = date.isNull() | (date == "")
+    valid = valid_date("date")
+    return tip.groupBy("business_id").agg(
+        F.count("*").alias("rows"),
+        F.count(F.when(missing, True)).alias("missing_date"),
+        F.count(F.when(~missing & valid.isNull(), True)).alias("bad_date"),
+        F.min(valid).alias("earliest"),
+        F.max(valid).alias("latest"),
+    )

@@ -26,6 +26,7 @@ QUERIES = [
     "most_tipped_named",
     "orphan_tips",
     "tip_activity_by_business",
+    "tip_date_quality",
 ]
 
 
