@@ -105,3 +105,8 @@ def reply_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
         "overwrite"
     ).parquet(path)
     return spark.read.parquet(path)
+
+
+def caller_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turns, sessions, searches and unanswered searches per caller and UTC day."""
+    return D.caller_activity_by_day(_turns(spark, data_dir), _business(spark, data_dir))

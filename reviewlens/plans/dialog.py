@@ -553,3 +553,29 @@ def approx_distinct_callers_per_day(turns: DataFrame, rsd: float = 0.02) -> Data
             F.approx_count_distinct("from_number", rsd).alias("callers"),
         )
     )
+
+
+def caller_activity_by_day(
+    turns: DataFrame, business: DataFrame, chunk_seconds: int = 3600
+) -> DataFrame:
+    """Per caller and UTC day: ``(caller, day, turns, sessions, searches, unanswered)``, the
+    distinct turns, the distinct sessions they belong to, their search rows and the
+    well-formed searches that matched no business. Spots test lines and callers the
+    directory or the slot parser fails.
+
+    Everything is counted per turn first (turn ids are unique, so those joins are balanced)
+    and only then grouped by caller and day, with partial aggregation before the shuffle.
+    """
+    flagged = turn_flags(clean_turns(first_deliveries(turns)))
+    sessions = sessionize(flagged, chunk_seconds)
+    answers = answer_requests(search_requests(turns), business)
+    unanswered = answers.groupBy("turn_id").agg(
+        F.count(F.when(~F.col("malformed") & (F.size("names") == 0), True)).alias("_u")
+    )
+    per_turn = sessions.join(unanswered, "turn_id", "left").withColumn("day", utc_day(F.col("ts")))
+    return per_turn.groupBy("caller", "day").agg(
+        F.count("*").alias("turns"),
+        F.count_distinct("session_no").alias("sessions"),
+        F.sum("searches").cast("bigint").alias("searches"),
+        F.coalesce(F.sum("_u"), F.lit(0)).cast("bigint").alias("unanswered"),
+    )

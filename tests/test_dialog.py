@@ -163,3 +163,25 @@ def test_callers_per_day_within_tolerance(spark, data_root):
 def test_matches_sql(spark, data_root, name):
     data_dir = f"{data_root}/odd"
     assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, name)
+
+
+def test_caller_activity_by_day(spark, log):
+    data_dir, turns, _, business = log
+    sessions = {r[0]: r for r in ref.sessions(turns)}
+    searches, unanswered = {}, {}
+    for r in ref.routes(turns):
+        if r[3] == "search":
+            searches[r[0]] = searches.get(r[0], 0) + 1
+    for a in ref.answers(turns, business):
+        if not a[4] and len(a[5]) == 0:
+            unanswered[a[0]] = unanswered.get(a[0], 0) + 1
+    groups = {}
+    for turn_id, caller, ts, _, session_no in sessions.values():
+        day = ts.astimezone(dt.timezone.utc).date() if ts.tzinfo else ts.date()
+        g = groups.setdefault((caller, day), [0, set(), 0, 0])
+        g[0] += 1
+        g[1].add(session_no)
+        g[2] += searches.get(turn_id, 0)
+        g[3] += unanswered.get(turn_id, 0)
+    want = [(c, d, n, len(s), q, u) for (c, d), (n, s, q, u) in groups.items()]
+    assert _rows(jobs.caller_activity_by_day(spark, data_dir)) == _expected(want)
