@@ -12,18 +12,19 @@ def statement(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-TOLERANCE_MARK = "-- tolerance:"
+# First-line marks of statements whose rows cannot be compared as flat exact values: computed
+# doubles match only within a rounding tolerance, and nested columns need flattening.
+INEXACT_MARKS = ("-- tolerance:", "-- nested:")
 
 
 def available(exact_only: bool = False) -> list[str]:
-    """Names of all stored statements. With ``exact_only``, leave out statements whose
-    result holds computed doubles (marked by a first line starting with
-    ``-- tolerance:``); those only match within a rounding tolerance."""
+    """Names of all stored statements. With ``exact_only``, leave out those marked in their
+    first line as holding computed doubles or nested columns."""
     names = sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__name__).iterdir()
         if p.name.endswith(".sql")
     )
     if exact_only:
-        names = [n for n in names if not statement(n).startswith(TOLERANCE_MARK)]
+        names = [n for n in names if not statement(n).startswith(INEXACT_MARKS)]
     return names
