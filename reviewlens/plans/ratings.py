@@ -183,6 +183,10 @@ def business_mean_baseline_rmse(split: DataFrame) -> DataFrame:
 def cold_test_rows(split: DataFrame) -> DataFrame:
     """Test ratings whose user or business has no train row: ``(review_id, user_id,
     business_id, cold_user, cold_business)``."""
+    # The split is read five times below (train ids twice, test rows, two hot-key counts);
+    # a checkpoint runs the de-duplication of the reviews once.
+    shared_dir(split.sparkSession)
+    split = split.checkpoint()
     train = split.where(F.col("split") == "train")
     users = train.select("user_id").distinct().withColumn("_u", F.lit(True))
     businesses = train.select("business_id").distinct().withColumn("_b", F.lit(True))
