@@ -360,7 +360,8 @@ def _matching_groups(groups: DataFrame, wanted: DataFrame) -> DataFrame:
         length >= GRAM,
         F.array_distinct(
             F.transform(
-                F.sequence(F.lit(1), length - GRAM + 1), lambda i: F.substring("categories", i, GRAM)
+                F.sequence(F.lit(1), length - GRAM + 1),
+                lambda i: F.substring("categories", i, GRAM),
             )
         ),
     ).otherwise(F.array().cast("array<string>"))

@@ -93,7 +93,10 @@ def index_ids(ratings: DataFrame) -> DataFrame:
 def dictionaries(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The user and business dictionaries ``(id, idx, count)``, built in one pass."""
     both = dense_indexes(ratings, ("user_id", "business_id"))
-    return tuple(both.where(F.col("column") == c).drop("column") for c in ("user_id", "business_id"))
+    users, businesses = (
+        both.where(F.col("column") == c).drop("column") for c in ("user_id", "business_id")
+    )
+    return users, businesses
 
 
 def encode_ratings(ratings: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:

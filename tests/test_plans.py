@@ -45,3 +45,19 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = plan_text(reviews.positive_reviews(spark, f"{data_root}/sf0.001"))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas == [schemas[0]] and "useful" not in schemas[0] and "text" in schemas[0]
+
+
+@pytest.mark.parametrize(
+    "fn", [business.city_category_leaders, business.top_complimented_tips_per_business]
+)
+def test_per_group_top_k_is_partial_before_the_shuffle(spark, data_root, fn):
+    plan = plan_text(fn(spark, f"{data_root}/sf0.001"))
+    physical = plan.split("\n\n")[0]
+    limits = [i for i, line in enumerate(physical.splitlines()) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(physical.splitlines()) if "Exchange" in line]
+    assert len(limits) == 2 and exchanges and min(exchanges) < max(limits)
+
+
+def test_global_top_k_takes_ordered_rows(spark, data_root):
+    plan = plan_text(business.top_states(spark, f"{data_root}/sf0.001"))
+    assert "TakeOrderedAndProject" in plan
