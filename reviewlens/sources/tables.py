@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import StructType
 
 from reviewlens.schemas import FEEDS
@@ -26,6 +27,22 @@ def read_feed(
     return reader.load(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one of the known feeds (``business``, ``review``, ...) with its declared schema."""
-    return read_feed(spark, table_path(data_dir, name, fmt), FEEDS[name], fmt)
+# Formats tried, in order, when a feed's format is not given.
+FEED_FORMATS = ("parquet", "json")
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, fmt: str | None = None
+) -> DataFrame:
+    """Read one of the known feeds (``business``, ``review``, ...) with its declared schema,
+    from ``<data_dir>/<name>.parquet`` or, when there is none, ``<name>.json`` (a JSON-lines
+    file or folder). ``fmt`` forces one format."""
+    if fmt is not None:
+        return read_feed(spark, table_path(data_dir, name, fmt), FEEDS[name], fmt)
+    for candidate in FEED_FORMATS[:-1]:
+        try:
+            return read_feed(spark, table_path(data_dir, name, candidate), FEEDS[name], candidate)
+        except AnalysisException:
+            continue
+    last = FEED_FORMATS[-1]
+    return read_feed(spark, table_path(data_dir, name, last), FEEDS[name], last)

@@ -126,3 +126,15 @@ def test_shrink_writes_seven_business_columns(spark, data_root, scratch):
     assert sorted(tuple(r) for r in out.collect()) == [("business", 5), ("review", 5), ("users", 5)]
     back = spark.read.json(os.path.join(scratch, "business"))
     assert sorted(back.columns) == sorted(E.EXTRACT_BUSINESS_COLUMNS)
+
+
+def test_jobs_read_json_feeds_when_there_is_no_parquet(spark, data_root, scratch):
+    from reviewlens.jobs import business as business_jobs
+    from reviewlens.jobs import dialog as dialog_jobs
+    from reviewlens.schemas import FEEDS
+
+    parquet_dir = f"{data_root}/sf0.001"
+    for name in FEEDS:
+        read_table(spark, parquet_dir, name).write.json(os.path.join(scratch, f"{name}.json"))
+    for job in (business_jobs.top_business_names, dialog_jobs.answer_requests):
+        assert spark_rows(job(spark, scratch)) == spark_rows(job(spark, parquet_dir))
