@@ -5,7 +5,7 @@ import pytest
 from reviewlens.jobs import dialog as jobs
 from reviewlens.plans import dialog as D
 from reviewlens.sources.tables import read_table
-from tests import dialog_reference as ref
+from tests import dialog_rules as ref
 from tests.helpers import assert_same_rows, normalize
 
 FOLDERS = ["odd", "sf0.01"]

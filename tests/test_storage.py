@@ -9,7 +9,7 @@ from reviewlens.plans import exports as E
 from reviewlens.plans import loading as L
 from reviewlens.schemas import BUSINESS
 from reviewlens.sources.tables import read_table
-from tests import dialog_reference as ref
+from tests import dialog_rules as ref
 from tests.helpers import assert_same_rows, spark_rows
 
 EXACT = [

@@ -12,7 +12,7 @@ from reviewlens.streaming import answers as A
 from reviewlens.streaming import dedupe as U
 from reviewlens.streaming import sessions as S
 from reviewlens.streaming.source import turn_stream
-from tests import dialog_reference as ref
+from tests import dialog_rules as ref
 from tests.helpers import normalize
 
 
