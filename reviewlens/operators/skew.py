@@ -2,24 +2,44 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float = 0.01) -> DataFrame:
     """Key values that hold at least ``fraction`` of the rows of ``df`` (null keys left out).
 
-    There can be at most ``1 / fraction`` of them, so the result has a proven size bound and
-    may be broadcast. Only the key columns are read, and the row count is one number.
+    There can be at most ``1 / fraction`` of them, so they are among the ``1 / fraction``
+    most frequent keys. One job counts rows per key and returns only those candidates and
+    the total (a bounded number of rows); the hot keys come back as a small table that may
+    be broadcast.
     """
-    total = df.count()
-    threshold = max(1.0, fraction * total)
-    present = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    counts = present.groupBy(*keys).agg(F.count("*").alias("_n"))
-    return counts.where(F.col("_n") >= threshold).select(*keys)
+    keys = list(keys)
+    most = int(math.ceil(1 / fraction))
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_n"))
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    top = (
+        counts.where(present)
+        .orderBy(F.col("_n").desc())
+        .limit(most)
+        .select(F.lit(False).alias("_total"), *keys, "_n")
+    )
+    total = counts.agg(F.sum("_n").alias("_n")).select(
+        F.lit(True).alias("_total"),
+        *[F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keys],
+        F.coalesce("_n", F.lit(0)).alias("_n"),
+    )
+    rows = top.unionByName(total).collect()
+    size = sum(r["_n"] for r in rows if r["_total"])
+    threshold = max(1.0, fraction * size)
+    hot = [tuple(r[k] for k in keys) for r in rows if not r["_total"] and r["_n"] >= threshold]
+    schema = T.StructType([df.schema[k] for k in keys])
+    return df.sparkSession.createDataFrame(hot, schema)
 
 
 def salted_join(
