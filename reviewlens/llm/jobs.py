@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bytepair, packing, simhash
+from reviewlens.llm import bytepair, packing, simhash, urls
 from reviewlens.llm.storage import read_table
 
 
@@ -63,3 +63,19 @@ def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into as few sequences as the packing finds."""
     return pack_documents(spark, read_table(spark, data_dir, "documents"))
+
+
+# Which parts of the crawl may be used: (host, path, verdict).
+CRAWL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crawled page may be used, by the longest rule that fits its URL."""
+    rules = spark.createDataFrame(CRAWL_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
