@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bytepair, packing, simhash, urls
-from reviewlens.llm.storage import read_table
+from reviewlens.llm import bytepair, divergence, packing, simhash, urls
+from reviewlens.llm.storage import read_table, written
 
 
 def _vocabulary(name: str) -> str:
@@ -79,3 +79,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(CRAWL_RULES, "host string, path string, verdict string")
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return urls.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def text_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures and the verdict of the quality rules for every document.
+
+    The measures are written once: the language references need those of all documents before
+    any can be judged."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    texts = written(divergence.measured(docs).drop("text"), "text-measures")
+    return divergence.judged(texts, divergence.references(texts)).drop("lang", "chars", "commons")
