@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bytepair, divergence, packing, simhash, urls
+from reviewlens.llm import bytepair, classifier, divergence, packing, simhash, urls
 from reviewlens.llm.storage import read_table, written
 
 
@@ -89,3 +89,28 @@ def text_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     texts = written(divergence.measured(docs).drop("text"), "text-measures")
     return divergence.judged(texts, divergence.references(texts)).drop("lang", "chars", "commons")
+
+
+# Texts that score at least this much count as good.
+GOOD_SCORE = 0.3
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Documents kept from all learning: CRC-32 of the id as text, modulo ``parts``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def quality_score(spark: SparkSession, docs: DataFrame, data_dir: str) -> Column:
+    """Chance that a text of ``docs`` is labelled good, learned from the labelled documents of
+    the folder that are not held out."""
+    learning = ~held_out(5, 0)
+    labels = read_table(spark, data_dir, "labels").where(learning)
+    model = classifier.fit(read_table(spark, data_dir, "documents").where(learning), labels, "quality")
+    return classifier.scorer(docs, model)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, and whether it counts as good."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), quality_score(spark, docs, data_dir).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
