@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bytepair, classifier, divergence, packing, simhash, urls
+from reviewlens.llm import (
+    bytepair, classifier, digests, divergence, html_text, language_model, packing, simhash, token_counts, urls,
+)
+from reviewlens.llm.labelled_pages import labelled_pages
 from reviewlens.llm.storage import read_table, written
 
 
@@ -114,3 +117,37 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), quality_score(spark, docs, data_dir).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def similarity_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similarity digest of every document and of its text after an edit, and how like the
+    edited text and the next document it is."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    compared = digests.compare_with_edits(docs, digests.rarity_ranks(docs))
+    return compared.select(
+        "doc_id", "n_chars", F.sha2("text_after_edit", 256).alias("edited_sha256"),
+        F.col("digest").alias("fingerprint"), F.col("edited_digest").alias("edited_fingerprint"),
+        "near_edited", "near_next",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of every document by word counts and by the language model, both
+    learned from the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = language_model.score_texts(docs, docs.where(~held_out(7, 2)))
+    return scores.withColumn("held_out", held_out(7, 2))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every crawled page."""
+    extract = html_text.extractor(spark, html_text.train(labelled_pages())).asNondeterministic()
+    pages = read_table(spark, data_dir, "pages")
+    found = pages.select("page_id", "url", extract("html").alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has under the unigram model of the 32k vocabulary."""
+    count = token_counts.counter(spark, _vocabulary("piece_bpe_32k.model"))
+    return read_table(spark, data_dir, "documents").select("doc_id", count("text").alias("n_tokens"))
