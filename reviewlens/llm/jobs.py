@@ -11,7 +11,7 @@ from reviewlens.llm import (
     bytepair, classifier, digests, divergence, html_text, language_model, packing, simhash, token_counts, urls,
 )
 from reviewlens.llm.labelled_pages import labelled_pages
-from reviewlens.llm.storage import read_table, written
+from reviewlens.llm.storage import free_name, read_table, written
 
 
 def _vocabulary(name: str) -> str:
@@ -151,3 +151,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens every document has under the unigram model of the 32k vocabulary."""
     count = token_counts.counter(spark, _vocabulary("piece_bpe_32k.model"))
     return read_table(spark, data_dir, "documents").select("doc_id", count("text").alias("n_tokens"))
+
+
+def pass_quality_rules(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text passes the quality rules, with their columns as they are."""
+    prefix = free_name(docs, "measure") + "_"
+    texts = written(divergence.measured(docs, prefix=prefix), "measured-texts")
+    known = divergence.references(texts, prefix=prefix)
+    return divergence.judged(texts, known, prefix=prefix).where(f"{prefix}kept").select(*docs.columns)
