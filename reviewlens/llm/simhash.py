@@ -201,10 +201,11 @@ def near_duplicates(
     prints = written(docs.select(id_col, fingerprint(text_col, words).alias("print")), "fingerprints")
     groups = checkpointed(prints.groupBy("print").agg(F.min(id_col).alias("first")))
     labels = component_labels(near_pairs(groups, distance))
-    labelled = groups.join(labels.withColumnRenamed("node", "print"), "print", "left").select(
+    labelled = checkpointed(groups.join(labels.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "first", F.coalesce("label", "print").alias("label")
-    )
-    smallest = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
+    ))
+    # From a checkpoint, the join below is between two tables, and Spark can split a large group.
+    smallest = checkpointed(labelled.groupBy("label").agg(F.min("first").alias("component_id")))
     components = checkpointed(labelled.join(smallest, "label").select("print", "component_id"))
     return prints.join(components, "print").select(id_col, "print", "component_id")
 
