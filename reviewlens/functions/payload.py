@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.schemas import GENERIC_ITEM, PAYLOAD
 
+# Spark's reader takes these departures from JSON unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parsed_output(payload: Column | str) -> Column:
     """The ``output`` object of a payload as a struct, or null when the payload is null, is
     not valid JSON, is not an object, or has no object under ``output``."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(c, PAYLOAD)["output"]
+    # As the only element of an array, the text must be one JSON value and nothing more.
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(PAYLOAD), STRICT_JSON)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))["output"])
 
 
 def generic_items(output: Column) -> Column:

@@ -14,11 +14,12 @@ from reviewlens.streaming import dedupe as U
 from reviewlens.streaming import sessions as S
 from reviewlens.streaming.source import turn_stream
 
-LOG_FILE = "dialog_turn.parquet"
+# The log is one file or a folder of part files; the pattern reads both.
+LOG = "dialog_turn.parquet*"
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return turn_stream(spark, data_dir, pattern=LOG_FILE, files_per_trigger=1)
+    return turn_stream(spark, f"{data_dir.rstrip('/')}/{LOG}", files_per_trigger=1)
 
 
 def _first_deliveries_table(spark: SparkSession, data_dir: str) -> str:

@@ -31,12 +31,9 @@ DEFAULT_SLOTS = ("rent a car", "", "Atlanta")
 ANSWER_TEMPLATE = "Most recomended restaurants, in the city of %s are %s"
 
 # What the assistant says before an answer, after a reply to speech, and after a greeting.
-LEAD_IN = "sure, I will let you know about some restaurants nearby"
-FOLLOW_UP = "Is there other question that I can answer?"
-USAGE_HINT = (
-    "Remember, you can know what the people is thinking about some store or business. "
-    "Just ask: let me know about Thai Restaurants."
-)
+LEAD_IN = "One moment, here is what I found."
+FOLLOW_UP = "What else would you like to look up?"
+USAGE_HINT = "Name a kind of food and a city, and I will look for places with good ratings."
 
 # Identity line sent to the chat service when the caller has not spoken yet.
 IDENTITY_TEMPLATE = "Email is %s and User is %s"
@@ -528,7 +525,7 @@ def dialog_log_quality(turns: DataFrame) -> DataFrame:
     per_turn = with_output(first)
     payload_null = F.col("payload").isNull()
     return per_turn.agg(
-        F.sum("n").cast("bigint").alias("deliveries"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("deliveries"),
         F.count("*").alias("turns"),
         F.count(F.when(F.col("n") >= 2, True)).alias("redelivered"),
         F.count(F.when(F.col("null_caller"), True)).alias("null_caller"),

@@ -214,3 +214,14 @@ def test_json_scan_infers_and_flags_bad_lines(spark, scratch):
     assert "_corrupt_record" in df.columns and dict(df.dtypes)["stars"] == "double"
     rows = df.select("business_id", "_corrupt_record").collect()
     assert sum(1 for r in rows if r["_corrupt_record"] is not None) == 1
+
+
+def test_only_one_json_value_is_a_payload(spark):
+    """Made-up payloads: the first is valid, the others depart from JSON."""
+    from reviewlens.functions import parsed_output
+
+    good = '{"output": {"generic": []}}'
+    bad = [good.replace('"', "'"), good + " x", good + good, f"{good}, {good}", good[:-1], "", "[]", None]
+    df = spark.createDataFrame([(p,) for p in [good, *bad]], "payload string")
+    got = [r[0] for r in df.select(parsed_output("payload").isNotNull()).collect()]
+    assert got == [True] + [False] * len(bad)

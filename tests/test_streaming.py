@@ -132,3 +132,14 @@ def test_dedupe_stream_with_horizon_keeps_first_deliveries(spark, data_root, scr
     got = spark.read.schema(DIALOG_TURN).parquet(table)
     want = D.first_deliveries(read_table(spark, f"{data_root}/odd", "dialog_turn")).drop("deliveries")
     assert _rows(got) == _rows(want)
+
+
+def test_log_in_one_file_and_in_a_folder_stream_alike(spark, data_root, scratch):
+    from reviewlens.jobs import streams
+
+    for name in ("dialog_turn", "business"):
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (streams.stream_dedupe_turns, streams.stream_answers, streams.stream_search_demand):
+        whole, parts = (job(spark, folder) for folder in (f"{data_root}/sf0.001", scratch))
+        assert whole.count() == parts.count() > 0
