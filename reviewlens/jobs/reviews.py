@@ -138,14 +138,14 @@ def ratings_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable reviews, mean rating and positive share per business and month."""
     review = _review(spark, data_dir)
-    return V.monthly_review_activity(review, R.rating_triples(review))
+    return V.monthly_review_activity(review)
 
 
 def user_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed user: reviews, mean rating given, businesses and first and last review."""
     review = _review(spark, data_dir)
     users = read_table(spark, data_dir, "users")
-    return V.user_review_profile(users, review, R.rating_triples(review))
+    return V.user_review_profile(users, review)
 
 
 def review_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:

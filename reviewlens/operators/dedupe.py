@@ -13,7 +13,7 @@ def first_per_key(
 ) -> DataFrame:
     """One row per ``keys``: the row that is smallest by ``order`` (ascending, nulls first).
 
-    Runs as a hash aggregation with a partial step before the shuffle, so a key with many
+    Runs as an aggregation with a partial step before the shuffle, so a key with many
     rows is reduced in every task first. ``extra`` adds aggregate columns computed over all
     rows of the key (for example a count of deliveries).
     """

@@ -543,14 +543,16 @@ def utc_day(ts: Column) -> Column:
 def approx_distinct_callers_per_day(turns: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC day: ``(day, turns, callers)`` with the exact number of distinct turns and a
     HyperLogLog++ estimate of distinct non-null callers."""
-    return (
-        turns.withColumn("day", utc_day(F.col("ts")))
-        .groupBy("day")
-        .agg(
-            F.count_distinct("turn_id").alias("turns"),
-            F.approx_count_distinct("from_number", rsd).alias("callers"),
-        )
+    dated = turns.withColumn("day", utc_day(F.col("ts")))
+    # Apart, so that no sketch is kept for single turns; a row for each day meets in the union.
+    counted = dated.select("day", "turn_id").distinct().groupBy("day").agg(
+        F.count("turn_id").alias("turns"), F.lit(0).cast("bigint").alias("callers")
+    )
+    callers = dated.groupBy("day").agg(
+        F.lit(0).cast("bigint").alias("turns"), F.approx_count_distinct("from_number", rsd).alias("callers")
     )
+    both = counted.unionByName(callers)
+    return both.groupBy("day").agg(F.sum("turns").alias("turns"), F.sum("callers").alias("callers"))
 
 
 def caller_activity_by_day(

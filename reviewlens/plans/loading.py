@@ -58,7 +58,7 @@ def _one_per_key(df: DataFrame, key: str) -> DataFrame:
 
 def load_reviews(raw: DataFrame, target: str, mode: str = "overwrite") -> Loaded:
     """Clean review table: valid rows (ids and stars present, 1 <= stars <= 5), one per
-    review id, the nine columns unchanged. Quarantine reasons, first failing: null_review_id,
+    review id, the nine columns unchanged; rows that share an id are copies. Quarantine reasons, first failing: null_review_id,
     null_user_id, null_business_id, null_stars, stars_out_of_range."""
     raw = raw.select(*REVIEW.fieldNames())
     checks = [
@@ -69,7 +69,7 @@ def load_reviews(raw: DataFrame, target: str, mode: str = "overwrite") -> Loaded
         (~F.col("stars").between(1.0, 5.0), "stars_out_of_range"),
     ]
     valid, invalid = _split_valid(raw, checks)
-    table = _write(_one_per_key(valid, "review_id"), f"{target}/review", mode)
+    table = _write(valid.distinct(), f"{target}/review", mode)
     quarantine = _write(invalid, f"{target}/review_quarantine", mode)
     return Loaded(table, quarantine)
 

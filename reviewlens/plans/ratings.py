@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import md5_bucket
@@ -10,8 +10,9 @@ from reviewlens.operators.skew import salted_join
 from reviewlens.session import shared_dir
 
 
-def rating_triples(review: DataFrame) -> DataFrame:
-    """Usable ratings, one per review: ``(review_id, user_id, business_id, stars)``.
+def rating_triples(review: DataFrame, *more: Column) -> DataFrame:
+    """Usable ratings, one per review: ``(review_id, user_id, business_id, stars)``, then any
+    ``more`` columns of the review.
 
     Keeps rows with both ids and stars present and 1 <= stars <= 5; rows sharing a review id
     are copies and count once. Different reviews of the same pair are all kept, and ids that
@@ -22,8 +23,8 @@ def rating_triples(review: DataFrame) -> DataFrame:
         & F.col("user_id").isNotNull()
         & F.col("business_id").isNotNull()
         & F.col("stars").between(1.0, 5.0)
-    ).select("review_id", "user_id", "business_id", "stars")
-    # Rows sharing a review id are copies, so a distinct over the four columns keeps one per
+    ).select("review_id", "user_id", "business_id", "stars", *more)
+    # Rows sharing a review id are copies, so a distinct over the columns keeps one per
     # review; grouping on all columns lets Spark use hash aggregation with no buffer.
     return valid.distinct()
 

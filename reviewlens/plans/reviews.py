@@ -14,6 +14,7 @@ from reviewlens.operators.profiling import describe_columns
 from reviewlens.operators.ranking import top_k
 from reviewlens.operators.skew import salted_join
 from reviewlens.plans.business import listed_names
+from reviewlens.plans.ratings import rating_triples
 
 
 def positive_review_flags(review: DataFrame, above: float = 3) -> DataFrame:
@@ -206,14 +207,12 @@ def valid_date(col: str) -> Column:
     return F.when(parsed.isNotNull() & (F.char_length(col) == 19), F.col(col))
 
 
-def monthly_review_activity(review: DataFrame, ratings: DataFrame) -> DataFrame:
+def monthly_review_activity(review: DataFrame) -> DataFrame:
     """Per business and calendar month of the review date: ``(business_id, month, reviews,
     mean_stars, positive_share)`` over usable reviews; reviews whose date does not parse fall
     under a null month. Aggregation is partial-then-final, so a business with a large share
     of the reviews costs no more than any other."""
-    dated = ratings.join(
-        review.select("review_id", valid_date("date").alias("_at")).distinct(), "review_id"
-    )
+    dated = rating_triples(review, valid_date("date").alias("_at"))
     month = F.to_date(F.concat(F.substring("_at", 1, 7), F.lit("-01"))).alias("month")
     return dated.groupBy("business_id", month).agg(
         F.count("*").alias("reviews"),
@@ -222,14 +221,12 @@ def monthly_review_activity(review: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def user_review_profile(users: DataFrame, review: DataFrame, ratings: DataFrame) -> DataFrame:
+def user_review_profile(users: DataFrame, review: DataFrame) -> DataFrame:
     """Per listed user: ``(user_id, name, fans, reviews, mean_stars, businesses,
     first_review, last_review)`` over usable reviews, the first and last review times as
     date text; users without reviews get 0 and nulls. Reviews are aggregated per user
     before the join with the profiles."""
-    dated = ratings.join(
-        review.select("review_id", valid_date("date").alias("_at")).distinct(), "review_id"
-    )
+    dated = rating_triples(review, valid_date("date").alias("_at"))
     per_user = dated.groupBy("user_id").agg(
         F.count("*").alias("reviews"),
         F.avg("stars").alias("mean_stars"),
