@@ -36,6 +36,26 @@ def contains_text(col: Column | str, text: Column | str) -> Column:
     return F.coalesce(F.contains(c, t), F.lit(False))
 
 
+def _escaped_pattern(pattern: Column) -> Column:
+    """``pattern`` with every backslash that escapes nothing doubled."""
+    return F.regexp_replace(pattern, r"(\\[%_\\])|(\\)", "$1$2$2")
+
+
+def matches_pattern(text: Column, pattern: Column) -> Column:
+    """Whether some part of ``text`` matches ``pattern``: '%' stands for any characters, '_'
+    for any one, and a backslash before '%', '_' or a backslash makes that character ordinary.
+    All else is literal and case-sensitive. A null on either side is never a match."""
+    anywhere = F.concat(F.lit("%"), _escaped_pattern(pattern), F.lit("%"))
+    return F.coalesce(F.like(text, anywhere, F.lit("\\")), F.lit(False))
+
+
+def pattern_start(pattern: Column, length: int) -> Column:
+    """Up to ``length`` characters that stand together in every text that ``pattern`` matches:
+    the start of its first literal run, or '' when it has none."""
+    run = F.regexp_extract(_escaped_pattern(pattern), rf"(?s)(?:\\.|[^%_\\]){{1,{length}}}", 0)
+    return F.regexp_replace(run, r"(?s)\\(.)", "$1")
+
+
 def display_text(col: Column | str, width: int = 20) -> Column:
     """Render a value as text; longer than ``width`` code points becomes its first
     ``width - 3`` followed by ``...``. Null stays null."""

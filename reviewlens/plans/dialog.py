@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.payload import generic_items, intent_names, parsed_output
-from reviewlens.functions.text import contains_text, strip_ws
+from reviewlens.functions.text import contains_text, matches_pattern, pattern_start, strip_ws
 from reviewlens.operators.dedupe import first_per_key
+from reviewlens.operators.joins import splittable_join
 from reviewlens.operators.ranking import top_k
-from reviewlens.operators.skew import salted_join
 from reviewlens.plans.business import search_order
 from reviewlens.session import shared_dir
 
@@ -31,9 +31,9 @@ DEFAULT_SLOTS = ("rent a car", "", "Atlanta")
 ANSWER_TEMPLATE = "Most recomended restaurants, in the city of %s are %s"
 
 # What the assistant says before an answer, after a reply to speech, and after a greeting.
-LEAD_IN = "One moment, here is what I found."
-FOLLOW_UP = "What else would you like to look up?"
-USAGE_HINT = "Name a kind of food and a city, and I will look for places with good ratings."
+LEAD_IN = "Here is what I found."
+FOLLOW_UP = "What else would you like to know?"
+USAGE_HINT = "You can ask me for a kind of business in any city."
 
 # Identity line sent to the chat service when the caller has not spoken yet.
 IDENTITY_TEMPLATE = "Email is %s and User is %s"
@@ -86,8 +86,8 @@ def identify_callers(turns: DataFrame, directory: DataFrame) -> DataFrame:
     entries = caller_dimension(directory).select(
         F.col("phone").alias("caller"), "name", "email", F.lit(True).alias("_listed")
     )
-    # One line may place a large share of the calls: its turns are spread over buckets.
-    joined = salted_join(
+    # One line may place a large share of the calls.
+    joined = splittable_join(
         turns.select("turn_id", "caller"), entries.where(F.col("caller") != ""), ["caller"], "left"
     )
     listed = F.coalesce(F.col("_listed"), F.lit(False))
@@ -337,61 +337,60 @@ def caller_session_summary(turns: DataFrame, chunk_seconds: int = 3600) -> DataF
     )
 
 
-# Length of the text key used to find candidate businesses for a category: a business can
-# only contain a category if it contains the category's first GRAM characters.
+# Businesses and searches meet on a piece of text of at most this many characters.
 GRAM = 3
 
 
-def _matching_groups(groups: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Pairs of a requested (city, category) and a business group of that city whose
-    categories contain the category.
+def _pieces(text: str) -> Column:
+    """The distinct substrings of ``text`` of up to GRAM characters, '' among them."""
+    start = F.sequence(F.lit(1), F.greatest(F.char_length(text), F.lit(1)))
 
-    Testing every group of a city against every category requested there would compare all
-    pairs within a city. Instead each group is keyed by every GRAM-character piece of its
-    categories and each request by the first GRAM characters of its category, and the two
-    meet in an equi-join on (city, piece) before the substring test. Categories shorter than
-    GRAM characters (including '') cannot be keyed this way and are tested within the city.
-    """
-    length = F.char_length("categories")
-    pieces = F.when(
-        length >= GRAM,
-        F.array_distinct(
-            F.transform(
-                F.sequence(F.lit(1), length - GRAM + 1),
-                lambda i: F.substring("categories", i, GRAM),
-            )
-        ),
-    ).otherwise(F.array().cast("array<string>"))
-    keyed_groups = groups.withColumn("_piece", F.explode(pieces))
-    long_requests = wanted.where(F.char_length("category") >= GRAM).withColumn(
-        "_piece", F.substring("category", 1, GRAM)
-    )
-    short_requests = wanted.where(F.char_length("category") < GRAM)
-    by_piece = keyed_groups.join(long_requests, ["city", "_piece"]).drop("_piece")
-    by_city = groups.join(short_requests, "city")
-    both = by_piece.unionByName(by_city)
-    return both.where(contains_text(F.col("categories"), F.col("category")))
+    def of_length(n: int) -> Column:
+        return F.transform(start, lambda i: F.substring(text, i, n))
+
+    return F.array_distinct(F.concat(F.array(F.lit("")), *[of_length(n + 1) for n in range(GRAM)]))
 
 
 def best_names(
-    business: DataFrame, wanted: DataFrame, k: int = 3, min_stars: float = 4
+    business: DataFrame,
+    wanted: DataFrame,
+    k: int = 3,
+    min_stars: float = 4,
+    patterns: bool = False,
 ) -> DataFrame:
     """For each requested ``(city, category)``, the names of the ``k`` best business groups
     of that city (any state) rated at least ``min_stars`` whose categories contain the
-    category: ``(city, category, names)``. Requests with no match get no row."""
-    cities = wanted.select("city").distinct()
+    category: ``(city, category, names)``. Requests with no match get no row. With
+    ``patterns``, categories are search patterns (see ``matches_pattern``).
+
+    Only the ``k`` best groups of each categories string can be among the answers. The distinct
+    strings of a city meet the requests in an equi-join on a piece of text that a match must
+    have, before the test itself.
+    """
     groups = (
         business.where(
             (F.col("stars") >= min_stars)
             & F.col("city").isNotNull()
             & F.col("categories").isNotNull()
         )
-        .join(cities, "city", "left_semi")
+        .join(wanted.select("city").distinct(), "city", "left_semi")
         .groupBy("city", "categories", "name", "stars", "hours")
         .count()
     )
-    matches = _matching_groups(groups, wanted)
-    ranked = top_k(matches, search_order(), k, partition_by=["city", "category"])
+    best = top_k(groups, search_order(), k, partition_by=["city", "categories"]).drop("rank")
+    category = F.col("category")
+    piece = pattern_start(category, GRAM) if patterns else F.substring(category, 1, GRAM)
+    matches = matches_pattern if patterns else contains_text
+    strings = groups.select("city", "categories").distinct()
+    found = (
+        strings.withColumn("_piece", F.explode(_pieces("categories")))
+        .join(wanted.withColumn("_piece", piece), ["city", "_piece"])
+        .where(matches(F.col("categories"), category))
+        .select("city", "categories", "category")
+    )
+    ranked = top_k(
+        found.join(best, ["city", "categories"]), search_order(), k, partition_by=["city", "category"]
+    )
     return ranked.groupBy("city", "category").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "name"))), lambda r: r["name"]
@@ -404,12 +403,12 @@ def _distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.where(~F.col("malformed")).select("city", "category").distinct()
 
 
-def _with_answers(requests: DataFrame, names: DataFrame) -> DataFrame:
-    """Adds ``names`` and ``answer`` to search requests from the best names per (city,
-    category): an empty list when nothing matched, nulls when the request is malformed."""
+def _with_answers(requests: DataFrame, names: DataFrame, keys=("city", "category")) -> DataFrame:
+    """Adds ``names`` and ``answer`` to search requests from the best names per ``keys``: an
+    empty list when nothing matched, nulls when the request is malformed."""
     ok = ~F.col("malformed")
-    # A popular (city, category) may hold a large share of the requests.
-    joined = salted_join(requests, names, ["city", "category"], "left")
+    # A popular search may hold a large share of the requests.
+    joined = splittable_join(requests, names, keys, "left")
     listed = F.when(ok, F.coalesce("names", F.array().cast("array<string>")))
     answer = F.when(
         ok, F.format_string(ANSWER_TEMPLATE, F.col("city"), F.array_join(listed, ", "))
@@ -427,8 +426,8 @@ def answer_requests(
     the best names are found once per such pair, and the answers are joined back. A request
     without a match gets an empty list; a malformed one gets null names and answer.
     """
-    # The requests are read three times (distinct pairs, hot pairs, answers); checkpointing
-    # this small slice of the log runs its de-duplication and parsing once.
+    # The requests are read more than once (distinct pairs, answers); checkpointing this small
+    # slice of the log runs its de-duplication and parsing once.
     shared_dir(requests.sparkSession)
     requests = requests.checkpoint()
     names = best_names(business, _distinct_requests(requests), k, min_stars)
@@ -437,6 +436,31 @@ def answer_requests(
     )
 
 
+def answer_requests_at_place(
+    requests: DataFrame,
+    business: DataFrame,
+    state: str = "NV",
+    city: str = "North Las Vegas",
+    k: int = 3,
+    min_stars: float = 4,
+) -> DataFrame:
+    """Answer every search request from the listings of one place, whatever city it names:
+    ``(turn_id, item_pos, category, city, names, answer)``.
+
+    The requested category is a search pattern (see ``matches_pattern``). ``city`` and the
+    sentence keep the requested city. Requests without a match and malformed ones are answered
+    as in ``answer_requests``.
+    """
+    shared_dir(requests.sparkSession)
+    requests = requests.checkpoint()
+    wanted = _distinct_requests(requests).select(F.lit(city).alias("city"), "category").distinct()
+    local = business.where((F.col("state") == state) & (F.col("city") == city))
+    names = best_names(local, wanted, k, min_stars, patterns=True).drop("city")
+    return _with_answers(requests, names, ["category"]).select(
+        "turn_id", "item_pos", "category", "city", "names", "answer"
+    )
+
+
 def search_demand(answers: DataFrame) -> DataFrame:
     """``(city, category, requests, unanswered)`` over well-formed requests."""
     return (

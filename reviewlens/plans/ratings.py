@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import md5_bucket
-from reviewlens.operators.skew import salted_join
+from reviewlens.operators.joins import splittable_join
 from reviewlens.session import shared_dir
 
 
@@ -187,17 +187,17 @@ def business_mean_baseline_rmse(split: DataFrame) -> DataFrame:
 def cold_test_rows(split: DataFrame) -> DataFrame:
     """Test ratings whose user or business has no train row: ``(review_id, user_id,
     business_id, cold_user, cold_business)``."""
-    # The split is read five times below (train ids twice, test rows, two hot-key counts);
-    # a checkpoint runs the de-duplication of the reviews once.
+    # The split is read three times below (train ids twice, test rows); a checkpoint runs the
+    # de-duplication of the reviews once.
     shared_dir(split.sparkSession)
     split = split.checkpoint()
     train = split.where(F.col("split") == "train")
     users = train.select("user_id").distinct().withColumn("_u", F.lit(True))
     businesses = train.select("business_id").distinct().withColumn("_b", F.lit(True))
     test = split.where(F.col("split") == "test")
-    # A business or user may hold a large share of the ratings: its rows are spread.
-    by_user = salted_join(test, users, ["user_id"], "left")
-    flagged = salted_join(by_user, businesses, ["business_id"], "left")
+    # A business or user may hold a large share of the ratings.
+    by_user = splittable_join(test, users, ["user_id"], "left")
+    flagged = splittable_join(by_user, businesses, ["business_id"], "left")
     return flagged.where(F.col("_u").isNull() | F.col("_b").isNull()).select(
         "review_id",
         "user_id",

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.profiling import describe_columns
+from reviewlens.operators.joins import splittable_join
 from reviewlens.operators.ranking import top_k
-from reviewlens.operators.skew import salted_join
 from reviewlens.plans.business import listed_names
 from reviewlens.plans.ratings import rating_triples
 
@@ -118,7 +118,7 @@ def orphan_reviews(review: DataFrame, business: DataFrame, users: DataFrame) ->
     """Reviews whose business or user id is present but unknown: ``(review_id,
     missing_business, missing_user)``, one row per review id."""
     # Copies of a review carry the same ids, so rows are flagged as delivered and only the
-    # orphans are de-duplicated; the hot-key counts then read just the key column.
+    # orphans are de-duplicated.
     reviews = review.select("review_id", "user_id", "business_id")
     listed = (
         business.select("business_id").where(F.col("business_id").isNotNull()).distinct()
@@ -128,9 +128,9 @@ def orphan_reviews(review: DataFrame, business: DataFrame, users: DataFrame) ->
         users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
         .withColumn("_u", F.lit(True))
     )
-    # A business or user may hold a large share of the reviews: its rows are spread.
-    flagged = salted_join(
-        salted_join(reviews, listed, ["business_id"], "left"), known, ["user_id"], "left"
+    # A business or user may hold a large share of the reviews.
+    flagged = splittable_join(
+        splittable_join(reviews, listed, ["business_id"], "left"), known, ["user_id"], "left"
     )
     missing_business = F.col("business_id").isNotNull() & F.col("_b").isNull()
     missing_user = F.col("user_id").isNotNull() & F.col("_u").isNull()
@@ -150,14 +150,16 @@ def describe_ratings(review: DataFrame) -> DataFrame:
     return describe_columns(review, numeric=["stars"], text=["user_id", "business_id"])
 
 
-def approx_reviewers_per_business(review: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct reviewers per business id, from a HyperLogLog++ sketch per business
-    (relative standard deviation ``rsd``). Sketches merge across tasks, so a business with a
-    large share of the reviews costs no more than any other."""
+def approx_reviewers_per_business(review: DataFrame, log_size: int = 12) -> DataFrame:
+    """Estimated distinct reviewers per business id, from a HyperLogLog sketch per business with
+    ``2**log_size`` registers at most (standard error about 1.6% for 12). A sketch of few ids
+    stays small, and sketches merge across tasks, so a business with a large share of the
+    reviews costs no more than any other."""
+    sketch = F.hll_sketch_agg("user_id", F.lit(log_size))
     return (
         review.where(F.col("business_id").isNotNull())
         .groupBy("business_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("reviewers"))
+        .agg(F.hll_sketch_estimate(sketch).alias("reviewers"))
     )
 
 
