@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from reviewlens.jobs import business, dialog, recommend, reviews, storage, streams
+from reviewlens.jobs import business, dialog, opinions, recommend, reviews, storage, streams
 from reviewlens.session import build_session
 
-MODULES = (business, reviews, dialog, storage, recommend, streams)
+MODULES = (business, reviews, opinions, dialog, storage, recommend, streams)
 
 
 def available_jobs() -> dict:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import business as B
+from reviewlens.plans import nearby as N
 from reviewlens.plans import tips as T
 from reviewlens.sources.tables import read_table
 
@@ -83,6 +84,11 @@ def city_category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.city_category_leaders(_business(spark, data_dir))
 
 
+def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest well-rated open businesses per closed business and category tag."""
+    return N.nearby_alternatives(_business(spark, data_dir))
+
+
 def repeated_business_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business ids with several records, and how many distinct records they have."""
     return B.repeated_business_records(_business(spark, data_dir))

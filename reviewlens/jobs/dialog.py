@@ -77,6 +77,13 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answers(spark, data_dir)
 
 
+def answer_requests_at_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every search request answered from the listings of North Las Vegas, categories read as
+    patterns."""
+    requests = D.search_requests(_turns(spark, data_dir))
+    return D.answer_requests_at_place(requests, _business(spark, data_dir))
+
+
 def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and unanswered requests per searched city and category."""
     return D.search_demand(_answers(spark, data_dir))

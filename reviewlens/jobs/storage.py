@@ -47,6 +47,12 @@ def load_dialog_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_dialog_turns(raw, fresh_path(spark, "load")).table
 
 
+def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six feeds loaded and checked against each other, with a count of every row's fate."""
+    feeds = {feed: read_table(spark, data_dir, feed) for feed in L.LOADS}
+    return L.refresh_tables(feeds, fresh_path(spark, "load"))
+
+
 def export_state_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arizona businesses joined with their reviews, saved as JSON lines and read back."""
     return E.export_state_reviews(

@@ -117,8 +117,11 @@ def load_users(raw: DataFrame, target: str, mode: str = "overwrite") -> Loaded:
 
 
 def load_caller_directory(raw: DataFrame, target: str, mode: str = "overwrite") -> Loaded:
-    """Caller dimension: one entry per phone, exactly as written (see ``caller_dimension``)."""
-    return Loaded(_write(caller_dimension(raw), f"{target}/caller_directory", mode))
+    """Caller dimension: one entry per phone, exactly as written (see ``caller_dimension``).
+    Quarantine reason: null_phone."""
+    valid, invalid = _split_valid(raw, [(F.col("phone").isNull(), "null_phone")])
+    table = _write(caller_dimension(valid), f"{target}/caller_directory", mode)
+    return Loaded(table, _write(invalid, f"{target}/caller_directory_quarantine", mode))
 
 
 def parsed_turns(raw: DataFrame) -> DataFrame:
@@ -140,3 +143,44 @@ def load_dialog_turns(raw: DataFrame, target: str, mode: str = "overwrite") -> L
         bad.withColumn("reason", F.lit("invalid_payload")), f"{target}/dialog_turn_quarantine", mode
     )
     return Loaded(table, quarantine)
+
+
+LOADS = {
+    "business": load_businesses,
+    "users": load_users,
+    "review": load_reviews,
+    "tip": load_tips,
+    "caller_directory": load_caller_directory,
+    "dialog_turn": load_dialog_turns,
+}
+
+
+def _unmatched(rows: DataFrame, business: DataFrame, users: DataFrame) -> int:
+    """Rows whose business or user id is present but in neither table."""
+    ids = rows.select("business_id", "user_id")
+    found = ids.join(business.select("business_id", F.lit(True).alias("_b")), "business_id", "left").join(
+        users.select("user_id", F.lit(True).alias("_u")), "user_id", "left"
+    )
+    no_business = F.col("business_id").isNotNull() & F.col("_b").isNull()
+    no_user = F.col("user_id").isNotNull() & F.col("_u").isNull()
+    return found.where(no_business | no_user).count()
+
+
+def refresh_tables(feeds: dict[str, DataFrame], target: str, mode: str = "overwrite") -> DataFrame:
+    """Loads all six feeds into clean tables under ``target`` and accounts for every row:
+    ``(feed, delivered, written, rejected, repeated, unmatched)``.
+
+    Rejected rows are in quarantine; turns with an unusable payload are written all the same.
+    Every other row that was not written repeats one that was. ``unmatched`` counts written
+    reviews and tips that name a business or a user in none of the written tables.
+    """
+    loaded = {feed: load(feeds[feed], target, mode) for feed, load in LOADS.items()}
+    business, users = loaded["business"].table, loaded["users"].table
+    report = []
+    for feed, result in loaded.items():
+        delivered, written = feeds[feed].count(), result.table.count()
+        rejected = 0 if feed == "dialog_turn" else result.quarantine.count()
+        unmatched = _unmatched(result.table, business, users) if feed in ("review", "tip") else 0
+        report.append((feed, delivered, written, rejected, delivered - written - rejected, unmatched))
+    schema = "feed string, delivered bigint, written bigint, rejected bigint, repeated bigint, unmatched bigint"
+    return business.sparkSession.createDataFrame(report, schema)

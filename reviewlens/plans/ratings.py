@@ -184,6 +184,48 @@ def business_mean_baseline_rmse(split: DataFrame) -> DataFrame:
     )
 
 
+def predict_all_ratings(
+    split: DataFrame, business_weight: float = 5, user_weight: float = 10
+) -> DataFrame:
+    """Predicted stars, from 1 to 5, for every test row: ``(review_id, user_id, business_id,
+    stars, prediction)``.
+
+    A prediction is the mean training rating, plus how far the business lies above it, plus how
+    far the user rates above what their businesses get. Both are drawn towards 0 as if by so
+    many ratings without any difference, and are 0 for ids without a train row.
+    """
+    shared_dir(split.sparkSession)
+    split = split.checkpoint()
+    train, test = (split.where(F.col("split") == part) for part in ("train", "test"))
+    mean = train.agg(F.avg("stars")).first()[0] or 3.0
+    n, above_mean = F.count("*"), F.sum("stars") - F.count("*") * mean
+    # As decimals, sums do not depend on the order of the rows.
+    business = train.groupBy("business_id").agg(
+        (above_mean / (n + business_weight)).cast("decimal(12,9)").alias("_b")
+    )
+    user = splittable_join(train, business, ["business_id"]).groupBy("user_id").agg(
+        ((above_mean - F.sum("_b").cast("double")) / (n + user_weight)).alias("_u")
+    )
+    known = splittable_join(splittable_join(test, business, ["business_id"], "left"), user, ["user_id"], "left")
+    stars = mean + F.coalesce(F.col("_b").cast("double"), F.lit(0.0)) + F.coalesce("_u", F.lit(0.0))
+    return known.select(
+        "review_id", "user_id", "business_id", "stars",
+        F.greatest(F.lit(1.0), F.least(F.lit(5.0), stars)).alias("prediction"),
+    )
+
+
+def prediction_errors(predicted: DataFrame, split: DataFrame) -> DataFrame:
+    """Test error of ``predicted`` next to both baselines: ``(method, rmse)``."""
+    rmse = F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("stars"), 2))).alias("rmse")
+    errors = {
+        "prediction": predicted.agg(rmse),
+        "mean": mean_baseline_rmse(split).select("rmse"),
+        "business mean": business_mean_baseline_rmse(split).select("rmse"),
+    }
+    named = [df.select(F.lit(name).alias("method"), "rmse") for name, df in errors.items()]
+    return named[0].unionByName(named[1]).unionByName(named[2])
+
+
 def cold_test_rows(split: DataFrame) -> DataFrame:
     """Test ratings whose user or business has no train row: ``(review_id, user_id,
     business_id, cold_user, cold_business)``."""
