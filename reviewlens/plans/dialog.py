@@ -351,41 +351,28 @@ def _pieces(text: str) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), *[of_length(n + 1) for n in range(GRAM)]))
 
 
-def best_names(
-    business: DataFrame,
-    wanted: DataFrame,
-    k: int = 3,
-    min_stars: float = 4,
-    patterns: bool = False,
+def _best_matches(
+    business: DataFrame, wanted: DataFrame, k: int, min_stars: float, piece: Column, matches: Column
 ) -> DataFrame:
-    """For each requested ``(city, category)``, the names of the ``k`` best business groups
-    of that city (any state) rated at least ``min_stars`` whose categories contain the
-    category: ``(city, category, names)``. Requests with no match get no row. With
-    ``patterns``, categories are search patterns (see ``matches_pattern``).
+    """``(city, category, names)``: for each wanted ``(city, category)``, the names of the ``k``
+    best groups of that city rated at least ``min_stars`` for which ``matches`` holds between
+    ``categories`` and ``category``. ``piece`` is text of up to GRAM characters that any match
+    has.
 
     Only the ``k`` best groups of each categories string can be among the answers. The distinct
-    strings of a city meet the requests in an equi-join on a piece of text that a match must
-    have, before the test itself.
+    strings of a city meet the requests in an equi-join on the piece, before the test itself.
     """
-    groups = (
-        business.where(
-            (F.col("stars") >= min_stars)
-            & F.col("city").isNotNull()
-            & F.col("categories").isNotNull()
-        )
-        .join(wanted.select("city").distinct(), "city", "left_semi")
-        .groupBy("city", "categories", "name", "stars", "hours")
-        .count()
+    rated = business.where(
+        (F.col("stars") >= min_stars) & F.col("city").isNotNull() & F.col("categories").isNotNull()
     )
+    groups = rated.groupBy("city", "categories", "name", "stars", "hours").count()
     best = top_k(groups, search_order(), k, partition_by=["city", "categories"]).drop("rank")
-    category = F.col("category")
-    piece = pattern_start(category, GRAM) if patterns else F.substring(category, 1, GRAM)
-    matches = matches_pattern if patterns else contains_text
-    strings = groups.select("city", "categories").distinct()
     found = (
-        strings.withColumn("_piece", F.explode(_pieces("categories")))
+        rated.select("city", "categories")
+        .distinct()
+        .withColumn("_piece", F.explode(_pieces("categories")))
         .join(wanted.withColumn("_piece", piece), ["city", "_piece"])
-        .where(matches(F.col("categories"), category))
+        .where(matches)
         .select("city", "categories", "category")
     )
     ranked = top_k(
@@ -398,6 +385,17 @@ def best_names(
     )
 
 
+def best_names(
+    business: DataFrame, wanted: DataFrame, k: int = 3, min_stars: float = 4
+) -> DataFrame:
+    """For each requested ``(city, category)``, the names of the ``k`` best business groups
+    of that city (any state) rated at least ``min_stars`` whose categories contain the
+    category: ``(city, category, names)``. Requests with no match get no row."""
+    listed = business.join(wanted.select("city").distinct(), "city", "left_semi")
+    contains = contains_text(F.col("categories"), F.col("category"))
+    return _best_matches(listed, wanted, k, min_stars, F.substring("category", 1, GRAM), contains)
+
+
 def _distinct_requests(requests: DataFrame) -> DataFrame:
     """The distinct (city, category) of well-formed requests."""
     return requests.where(~F.col("malformed")).select("city", "category").distinct()
@@ -455,7 +453,9 @@ def answer_requests_at_place(
     requests = requests.checkpoint()
     wanted = _distinct_requests(requests).select(F.lit(city).alias("city"), "category").distinct()
     local = business.where((F.col("state") == state) & (F.col("city") == city))
-    names = best_names(local, wanted, k, min_stars, patterns=True).drop("city")
+    piece = pattern_start(F.col("category"), GRAM)
+    matches = matches_pattern(F.col("categories"), F.col("category"))
+    names = _best_matches(local, wanted, k, min_stars, piece, matches).drop("city")
     return _with_answers(requests, names, ["category"]).select(
         "turn_id", "item_pos", "category", "city", "names", "answer"
     )
