@@ -23,6 +23,11 @@ def test_pages(spark):
     assert {r["html"]: r["text"] for r in rows} == PAGES
 
 
+def test_text_after_a_self_closed_drawing_is_kept():
+    page = '<article><p>One <svg class="icon" title="a > b"/>two</p><svg/><p>three<svg><text>no</text></svg></p></article>'
+    assert H.main_text(page, MODEL) == "One two\nthree"
+
+
 def test_marginals_match_summing_over_all_states():
     elements, _ = H.parse("<div class=ad><p>x</p></div><article><b>y</b><ul><li>z</ul></article>")
     own = [sum(MODEL.shown.get(e, 0.0) for e in H.evidence(x)) for x in elements]
