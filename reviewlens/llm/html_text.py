@@ -1,8 +1,10 @@
 """The main text of web pages, by a graphical model on the tree of a page's elements.
 
-Each element either belongs to the article or not. Its tag and its names are evidence; so is its parent, since elements mostly belong where their parents do. Messages
-passed up and then down the tree give each element the probability that it belongs, with all
-evidence of the page taken into account.
+Each element is part of the page's frame, of the article, or of what stands around or inside the
+article: menus, adverts, comments. Its tag and its names are evidence, and so is the text that it
+holds, so that an article is found in containers of any name. So is its parent, since elements
+mostly belong where their parents do. Messages passed up and then down the tree give each element
+the probability that it belongs to the article, with all evidence of the page taken into account.
 """
 
 from __future__ import annotations
@@ -36,18 +38,38 @@ _INLINE = set(
 )
 # A misplaced end tag of an inline element or paragraph closes nothing outside these.
 _BARRIERS = set("article aside body div footer form header li main nav section table td th ul ol dl button".split())
+# What holds the text of its paragraphs, headings and phrases. Lists and tables hold their own, which
+# says little: they are in articles and in menus.
+_PARTS = set("article aside body button center dd details dialog div fieldset figure footer form header html main nav section td th".split())
+_LISTS = set("dl menu ol select table ul".split())
+_STOPS = re.compile(r"[.!?…](?=\s|[\"'”»)]|\Z)|[。！？।؟۔]")
 # An open element of the first kind ends where one of the same group begins beside it.
 _SIBLINGS = [({"li"}, {"ul", "ol", "menu"}), ({"dt", "dd"}, {"dl"}), ({"tr"}, {"table"}), ({"td", "th"}, {"tr", "table"}), ({"option"}, {"select"})]
 
 
 @dataclass
 class Element:
-    """An element with its own evidence; ``parent`` is its number, -1 at the top."""
+    """An element with its own evidence; ``parent`` is its number, -1 at the top.
+
+    ``holder`` is the number of the part or list that the element's text counts for. That one has
+    the characters of its text, those of them in links, how many sentences end there, and whether
+    there is a headline."""
 
     tag: str
     parent: int
     names: list[str] = field(default_factory=list)
     main: bool | None = None
+    holder: int = 0
+    linked: bool = False
+    characters: int = 0
+    link_characters: int = 0
+    sentences: int = 0
+    headline: bool = False
+
+    @property
+    def distinct(self) -> bool:
+        """Whether it can well differ from its parent: a plain paragraph or phrase hardly does."""
+        return bool(self.names) or self.tag in _PARTS or self.tag == "head"
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
@@ -87,79 +109,135 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
             continue
         found = " ".join(a or b or c for a, b, c in _NAMES.findall(token["attributes"]))
         mark = _MARK.search(token["attributes"])
+        above = elements[stack[-1]]
         elements.append(Element(
-            tag, stack[-1], [w.lower().rstrip("s") for w in _WORDS.findall(found)], main=mark and mark[1] == "1"
+            tag, stack[-1], [w.lower().rstrip("s") for w in _WORDS.findall(found)], main=mark and mark[1] == "1",
+            holder=len(elements) if tag in _PARTS or tag in _LISTS or tag == "head" else above.holder,
+            linked=above.linked or tag == "a",
         ))
+        if tag == "h1":
+            elements[above.holder].headline = True
         stack.append(len(elements) - 1)
     if at < len(page):
         texts.append((stack[-1], html.unescape(page[at:])))
+    for element, text in texts:
+        if text and (size := len(text.strip())):
+            holder = elements[elements[element].holder]
+            holder.characters += size
+            if elements[element].linked:
+                holder.link_characters += size
+            else:
+                holder.sentences += len(_STOPS.findall(text))
     return elements, texts
 
 
+def content(element: Element) -> list[str]:
+    """What the text that a part of the page holds itself looks like; nothing for other elements."""
+    if element.tag and element.tag not in _PARTS:
+        return []
+    size = element.characters
+    if not size:
+        kind = "empty"
+    elif element.link_characters * 2 > size:
+        kind = "links"
+    elif size >= 1000 or (size >= 160 and element.sentences >= 2):
+        kind = "prose"
+    else:
+        kind = "sentence" if element.sentences and size >= 40 else "short"
+    where = "cell" if element.tag in ("td", "th") else "part"
+    return [f"{where}:{kind}", f"{where}:headline"] if element.headline else [f"{where}:{kind}"]
+
+
 def evidence(element: Element) -> list[str]:
-    """What a single element shows: its tag and each word of its names."""
-    return [f"<{element.tag}>", *(f".{name}" for name in dict.fromkeys(element.names))]
+    """What a single element shows: its tag, each word of its names, and what its text is like."""
+    return [f"<{element.tag}>", *(f".{name}" for name in dict.fromkeys(element.names)), *content(element)]
+
+
+FRAME, ARTICLE, AROUND = STATES = range(3)
 
 
 @dataclass(frozen=True)
 class PageModel:
-    """Logarithms: ``shown[e]`` of how much likelier evidence ``e`` is inside articles, and
-    ``together[parent][child]`` of the chance of a child's state given its parent's."""
+    """Logarithms: ``shown[e]`` of the chance of evidence ``e`` in each state, and
+    ``together[distinct][parent][child]`` of the chance of a child's state given its parent's."""
 
-    shown: dict[str, float]
-    together: tuple[tuple[float, float], tuple[float, float]]
+    shown: dict[str, tuple[float, ...]]
+    together: tuple[tuple[tuple[float, ...], ...], ...]
+
+    def own(self, element: Element) -> list[float]:
+        """Log likelihood of the element's evidence in each state."""
+        known = [self.shown[e] for e in evidence(element) if e in self.shown]
+        return [sum(x) for x in zip(*known)] if known else [0.0] * len(STATES)
 
     def marginals(self, elements: list[Element]) -> list[float]:
         """Probability that each element belongs to the article (sum-product, exact on a tree)."""
-        own = [sum(self.shown.get(e, 0.0) for e in evidence(x)) for x in elements]
-        (t00, t01), (t10, t11) = self.together
-        up = [[0.0, x] for x in own]  # log belief from below, for "outside" and "inside"
-        sent = [(0.0, 0.0)] * len(elements)
+        down = [[[exp(x) for x in row] for row in rows] for rows in self.together]
+        back = [list(zip(*rows)) for rows in down]
+        up = [self.own(x) for x in elements]  # log belief from below
+        sent = [(0.0,) * len(STATES)] * len(elements)
         for k in range(len(elements) - 1, 0, -1):
-            outside, inside = up[k]
-            sent[k] = (_log_sum(t00 + outside, t01 + inside), _log_sum(t10 + outside, t11 + inside))
+            sent[k] = _passed(up[k], down[elements[k].distinct])
             parent = up[elements[k].parent]
-            parent[0] += sent[k][0]
-            parent[1] += sent[k][1]
-        full = [tuple(up[0])] * len(elements)
+            for state in STATES:
+                parent[state] += sent[k][state]
+        full = [up[0]] * len(elements)
         for k in range(1, len(elements)):
-            above = full[elements[k].parent]
-            outside, inside = above[0] - sent[k][0], above[1] - sent[k][1]
-            shift = max(outside, inside)
-            outside, inside = outside - shift, inside - shift
-            full[k] = (
-                up[k][0] + _log_sum(t00 + outside, t10 + inside), up[k][1] + _log_sum(t01 + outside, t11 + inside)
-            )
-        return [1 / (1 + exp(min(max(a - b, -500.0), 500.0))) for a, b in full]
+            above = _passed([a - b for a, b in zip(full[elements[k].parent], sent[k])], back[elements[k].distinct])
+            full[k] = [a + b for a, b in zip(up[k], above)]
+        chances = []
+        for logs in full:
+            top = max(logs)
+            chances.append(exp(logs[ARTICLE] - top) / sum(exp(x - top) for x in logs))
+        return chances
 
 
-def _log_sum(a: float, b: float) -> float:
-    return max(a, b) + log(1 + exp(-abs(a - b)))
+def _passed(logs: list[float], chances: list) -> tuple[float, ...]:
+    """Logarithms of ``chances`` times the exponentials of ``logs``, up to a common factor."""
+    top = max(logs)
+    a, b, c = [exp(x - top) for x in logs]
+    return tuple([log(x * a + y * b + z * c) for x, y, z in chances])
 
 
 # Added to all counts, so that nothing is impossible.
 SMOOTHING = 0.1
 
 
+def states_of(elements: list[Element]) -> list[int]:
+    """The labelled state of each element: that of its mark, or else of its parent."""
+    states = [FRAME]
+    for x in elements[1:]:
+        states.append(states[x.parent] if x.main is None else ARTICLE if x.main else AROUND)
+    return states
+
+
 def train(pages: Iterable[str]) -> PageModel:
     """Model from pages whose elements are marked ``data-main``; unmarked elements are like their
-    parents. Only marked elements teach what evidence means (their
-    names do, and the tags of those without a name); the others show how far a parent's state
-    carries."""
-    shown, pairs, marked = (Counter(), Counter()), Counter(), [0, 0]
+    parents, and the frame at the top. Marked elements and the frame teach what names mean, and
+    the tags of those without a name; all parts teach what their text looks like."""
+    shown, pairs, named, parts = [Counter() for _ in STATES], Counter(), Counter(), Counter()
     for page in pages:
         elements, _ = parse(page)
-        states = [0]
-        for x in elements[1:]:
-            states.append(int(x.main) if x.main is not None else states[x.parent])
-            pairs[states[x.parent], states[-1]] += 1
-            if x.main is not None:
-                marked[states[-1]] += 1
-                shown[states[-1]].update(evidence(x)[1:] or evidence(x))
-    chance = lambda e, s: (shown[s][e] + SMOOTHING) / (marked[s] + 2 * SMOOTHING)
-    ratios = {e: log(chance(e, 1) / chance(e, 0)) for e in {*shown[0], *shown[1]}}
-    share = lambda a, b: log((pairs[a, b] + SMOOTHING) / (pairs[a, 0] + pairs[a, 1] + 2 * SMOOTHING))
-    return PageModel(ratios, ((share(0, 0), share(0, 1)), (share(1, 0), share(1, 1))))
+        states = states_of(elements)
+        for x, state in zip(elements[1:], states[1:]):
+            pairs[x.distinct, states[x.parent], state] += 1
+            if x.main is not None or (state == FRAME and x.distinct):
+                named[state] += 1
+                shown[state].update([f".{name}" for name in dict.fromkeys(x.names)] or [f"<{x.tag}>"])
+            for kind in content(x):
+                parts[state, kind.split(":")[0]] += not kind.endswith("headline")
+                shown[state][kind] += 1
+
+    def chance(e: str, state: int) -> float:
+        of = named[state] if e[0] in "<." else parts[state, e.split(":")[0]]
+        return log((shown[state][e] + SMOOTHING) / (of + 5 * SMOOTHING))
+
+    def share(d: bool, a: int, b: int) -> float:
+        return log((pairs[d, a, b] + SMOOTHING) / (sum(pairs[d, a, s] for s in STATES) + len(STATES) * SMOOTHING))
+
+    return PageModel(
+        {e: tuple(chance(e, s) for s in STATES) for e in set().union(*shown)},
+        tuple(tuple(tuple(share(d, a, b) for b in STATES) for a in STATES) for d in (False, True)),
+    )
 
 
 def main_text(page: str | None, model: PageModel) -> str:

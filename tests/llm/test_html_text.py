@@ -23,6 +23,25 @@ def test_pages(spark):
     assert {r["html"]: r["text"] for r in rows} == PAGES
 
 
+LONG = "This is a sentence of some length, as articles have. Another one follows it, and it is no shorter."
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<div class="prose">', "</div>"), ("<div>", "</div>"), ("<section>", "</section>"), ("", ""),
+    ("<div class=wrapper><div class=zq7><div>", "</div></div></div>"), ("<table><tr><td>", "</td></tr></table>"),
+])
+def test_articles_in_containers_of_any_name(start, end):
+    menu = '<a href="/">Home</a> <a href="/news">All the news of today</a>'
+    article = f"<h1>Title</h1><p>{LONG}</p><p>Short.</p><ul><li>a</li></ul><div class=ad>{LONG}</div><p>{LONG}</p>"
+    page = (
+        f"<html><head><title>Site</title></head><body><nav>{menu}</nav>{f'<div>{menu}</div>' if start else ''}{start}{article}{end}"
+        f"<div class=comments><div><p>{LONG} {LONG}</p></div></div><div>Imprint</div><footer>{LONG}</footer></body></html>"
+    )
+    text = H.main_text(page, MODEL)
+    want = f"Title\n{LONG}\nShort.\na\n{LONG}"
+    assert text == want if start else text.startswith(want)
+
+
 def test_text_after_a_self_closed_drawing_is_kept():
     page = '<article><p>One <svg class="icon" title="a > b"/>two</p><svg/><p>three<svg><text>no</text></svg></p></article>'
     assert H.main_text(page, MODEL) == "One two\nthree"
@@ -30,14 +49,15 @@ def test_text_after_a_self_closed_drawing_is_kept():
 
 def test_marginals_match_summing_over_all_states():
     elements, _ = H.parse("<div class=ad><p>x</p></div><article><b>y</b><ul><li>z</ul></article>")
-    own = [sum(MODEL.shown.get(e, 0.0) for e in H.evidence(x)) for x in elements]
+    none = (0.0,) * len(H.STATES)
+    own = [[sum(MODEL.shown.get(e, none)[s] for e in H.evidence(x)) for s in H.STATES] for x in elements]
     total, inside = 0.0, [0.0] * len(elements)
-    for states in product((0, 1), repeat=len(elements)):
-        weight = exp(sum(s * w for s, w in zip(states, own)) + sum(
-            MODEL.together[states[x.parent]][s] for x, s in zip(elements[1:], states[1:])
+    for states in product(H.STATES, repeat=len(elements)):
+        weight = exp(sum(w[s] for s, w in zip(states, own)) + sum(
+            MODEL.together[x.distinct][states[x.parent]][s] for x, s in zip(elements[1:], states[1:])
         ))
         total += weight
-        inside = [a + weight * s for a, s in zip(inside, states)]
+        inside = [a + weight * (s == H.ARTICLE) for a, s in zip(inside, states)]
     assert MODEL.marginals(elements) == pytest.approx([x / total for x in inside])
 
 
