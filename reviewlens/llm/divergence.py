@@ -142,15 +142,19 @@ def jensen_shannon(counts: Column, reference: list[float]) -> Column:
     return _let(total, lambda n: F.when(n == 0, F.lit(1.0)).otherwise(distance(n)))
 
 
+# Good texts of n words are about 0.05 + 0.7 / sqrt(n) away from their language, as short histograms
+# are noisy. Hardly any is further away than this much: a part for all texts, and one over sqrt(n).
+FARTHEST, NOISE = 0.09, 1.1
+
+
 def judged(
-    texts: DataFrame, known: dict[str, dict[str, list[float]]], max_distance: float = 0.3,
-    min_words: int = 30, prefix: str = "",
+    texts: DataFrame, known: dict[str, dict[str, list[float]]], min_words: int = 30, prefix: str = "",
 ) -> DataFrame:
     """``measured`` texts with ``base_failed``, ``distance`` and ``kept``.
 
     ``distance`` is the mean Jensen-Shannon distance of the two histograms to those of the
     nearest language in ``known``. A text is kept if it passes the base rules and is no further
-    than ``max_distance`` away. Histograms of fewer than ``min_words`` words say little, so such
+    away than good texts of its length are. Histograms of fewer than ``min_words`` words say little, so such
     texts are judged by the base rules alone, as all are when ``known`` is empty.
     """
     to_each = [
@@ -159,5 +163,6 @@ def judged(
     ]
     nearest = F.array_min(F.array(*to_each)) if to_each else F.lit(0.0)
     texts = texts.withColumns({f"{prefix}base_failed": base_failed(prefix), f"{prefix}distance": nearest})
-    near = (F.col(f"{prefix}n_words") < min_words) | (F.col(f"{prefix}distance") <= max_distance)
+    n_words = F.col(f"{prefix}n_words")
+    near = (n_words < min_words) | (F.col(f"{prefix}distance") <= FARTHEST + NOISE / F.sqrt(n_words))
     return texts.withColumn(f"{prefix}kept", ~F.col(f"{prefix}base_failed") & near)

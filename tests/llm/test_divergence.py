@@ -60,3 +60,18 @@ def test_running_text_stays_and_keyword_lists_go(spark):
     assert {r["text"] for r in rows if r["kept"]} == set(prose)
     assert D.references(texts.limit(0)) == {}
     assert D.judged(texts, {}).where("kept").count() == 55
+
+
+def test_lists_of_plain_words_and_symbols_go_at_any_length(spark):
+    rng = random.Random(2)
+    common = D.COMMON_WORDS["en"]
+    word = lambda: rng.choice(common) if rng.random() < 0.4 else "".join(rng.choice("abcdefghilmnoprstu") for _ in range(6))
+    sentence = lambda: " ".join(word() for _ in range(12)).capitalize() + "."
+    prose = [" ".join(sentence() for _ in range(n)) for n in (5, 10, 20, 60) for _ in range(20)]
+    # Made-up bad texts: keywords between bars, and running text with symbols strewn in.
+    lists = [" | ".join(word().capitalize() for _ in range(n)) for n in (60, 120, 600) for _ in range(5)]
+    strewn = [" ".join(w + rng.choice(["", " #", " $$", " *&%"]) for w in t.split()) for t in prose[20::10]]
+    df = spark.createDataFrame([(t, "en") for t in prose] + [(t, None) for t in lists + strewn], "text string, lang string")
+    texts = D.measured(df).cache()
+    rows = D.judged(texts, D.references(texts)).collect()
+    assert {r["text"] for r in rows if r["kept"]} == set(prose)
