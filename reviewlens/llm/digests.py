@@ -1,6 +1,6 @@
 """Similarity digests: texts that share passages share features, wherever the passages stand.
 
-A feature is a window of 64 bytes. Each window is ranked by how rare its entropy is in the whole
+A feature is a window of 8 bytes, so that short texts have several, too. Each window is ranked by how rare its entropy is in the whole
 corpus, and the rarest window of every neighbourhood is selected, so equal passages select equal
 windows. The windows go, in order, into a chain of small Bloom filters; two digests are compared
 by the bits that their filters have in common beyond chance.
@@ -17,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 64
+WINDOW = 8
 LEVELS = 1000
 # Windows of nearly one repeated byte say nothing about a text and come last.
 LEAST_LEVEL = 100
@@ -27,7 +27,7 @@ BYTES_AT_ONCE = 1 << 19
 # c * log2(c) for c equal bytes, in whole 2**-20 parts, so that sums are exact in any order.
 _TERMS = np.array([round(c * np.log2(c) * 2**20) if c else 0 for c in range(WINDOW + 2)], dtype=np.int64)
 _STEPS = np.diff(_TERMS)
-_MIXERS = np.array([0x9E3779B97F4A7C15 * (2 * k + 1) % 2**64 for k in range(WINDOW // 8)], dtype=np.uint64)
+_MIXERS = np.array([0x9E3779B97F4A7C15 * (2 * k + 1) % 2**64 for k in range(WINDOW // 8 + 1)], dtype=np.uint64)
 
 
 def entropy_levels(data: np.ndarray) -> np.ndarray:
@@ -101,8 +101,8 @@ def _digests(texts: list[bytes], ranks: np.ndarray) -> list[bytes]:
         owners = np.concatenate([owners, short])
         order = np.argsort(owners, kind="stable")
         windows, owners = windows[order], owners[order]
-    hashes = (np.ascontiguousarray(windows).view("<u8") * _MIXERS).sum(axis=1, dtype=np.uint64)
-    hashes = (hashes ^ hashes >> np.uint64(32)) * _MIXERS[1]
+    hashes = (np.ascontiguousarray(windows).view("<u8") * _MIXERS[:-1]).sum(axis=1, dtype=np.uint64)
+    hashes = (hashes ^ hashes >> np.uint64(32)) * _MIXERS[-1]
     hashes ^= hashes >> np.uint64(29)
     counts = np.bincount(owners, minlength=len(texts))
     filters = np.maximum(-(-counts // FILTER_FEATURES), 1)
