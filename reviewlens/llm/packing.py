@@ -37,14 +37,16 @@ class ExactComplements:
             return (gap,)
         return self._pair(gap) or self._triple(gap)
 
-    def _pair(self, gap: int) -> tuple[int, ...] | None:
+    def _pair(self, gap: int, trial: bool = False) -> tuple[int, ...] | None:
+        """``trial``: a count is lowered for now, so a failure says nothing about later."""
         if gap in self._hopeless[0]:
             return None
         long = np.arange(gap - 1, (gap + 1) // 2 - 1, -1)
         need = np.where(long * 2 == gap, 2, 1)
         fits = (self.available[long] >= need) & (self.available[gap - long] >= need)
         if not fits.any():
-            self._hopeless[0].add(gap)
+            if not trial:
+                self._hopeless[0].add(gap)
             return None
         first = int(long[fits.argmax()])
         return (first, gap - first)
@@ -53,8 +55,10 @@ class ExactComplements:
         if gap in self._hopeless[1]:
             return None
         for first in np.flatnonzero(self.available[: max(gap - 1, 0)])[::-1].tolist():
+            if not self._pair(gap - first):
+                continue
             self.available[first] -= 1
-            rest = self._pair(gap - first) if gap - first not in self._hopeless[0] else None
+            rest = self._pair(gap - first, trial=True)
             self.available[first] += 1
             if rest:
                 return (first, *rest)

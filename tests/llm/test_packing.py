@@ -81,3 +81,11 @@ def test_ids_equal_those_of_the_same_vocabulary_in_the_other_format():
     encoding = bytepair.encoding_of(open(RANKS, "rb").read())
     for text in ["", "It's  we'll\n\n done.\t", "naïve 12345 日本語 🙂", "the&&& of%%% | to <|endoftext|>"]:
         assert other.encode(text, add_special_tokens=False).ids == bytepair.encode_text(encoding, text).tolist()
+
+
+def test_a_sum_missed_during_a_trial_is_found_later():
+    available = np.zeros(20, dtype=np.int64)
+    available[[3, 5]] = 1
+    index = packing.ExactComplements(available)
+    assert index.find(13) is None
+    assert index.find(8) == (5, 3)
