@@ -42,7 +42,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     # takes every file written so far; turns are then ordered by arrival within it.
     firsts = turn_stream(spark, table)
     S.stream_sessions(firsts, f"{out}/table", f"{out}/checkpoint")
-    return spark.read.schema(S.SESSION_ROW).parquet(f"{out}/table")
+    return S.read_sessions(spark, f"{out}/table")
 
 
 def stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -280,11 +280,13 @@ def extract_slots(turns: DataFrame) -> DataFrame:
     )
 
 
-def sessionize(turns: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def sessionize(
+    turns: DataFrame, chunk_seconds: int = 3600, order: tuple[str, ...] = ("ts", "turn_id")
+) -> DataFrame:
     """Session number of every turn: adds ``session_no`` to turns with ``turn_id``,
     ``caller``, ``ts`` and ``is_end``.
 
-    Per caller, in (ts, turn_id) order, session_no is 1 plus the caller's ending turns
+    Per caller, in the order of the columns ``order`` (a time first), session_no is 1 plus the caller's ending turns
     strictly before: an ending turn belongs to the session it closes and the next turn opens
     a new one; there is no time-out.
 
@@ -294,7 +296,8 @@ def sessionize(turns: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     turns before. A caller with a large share of all turns is spread over many segments
     instead of being ordered in one task.
     """
-    chunk = F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
+    chunk = F.floor(F.unix_micros(order[0]) / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
+    chunk = F.coalesce(chunk, F.lit(2**63 - 1))  # turns without a time come last
     flagged = turns.withColumn("_chunk", chunk).withColumn("_e", F.col("is_end").cast("int"))
     totals = flagged.groupBy("caller", "_chunk").agg(F.sum("_e").alias("_n"))
     earlier_chunks = (
@@ -305,7 +308,7 @@ def sessionize(turns: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     )
     earlier_rows = (
         Window.partitionBy("caller", "_chunk")
-        .orderBy("ts", "turn_id")
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     within = F.coalesce(F.sum("_e").over(earlier_rows), F.lit(0))

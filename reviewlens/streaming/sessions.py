@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reviewlens.plans.dialog import clean_turns, turn_flags
+from reviewlens.plans.dialog import clean_turns, sessionize, turn_flags
 from reviewlens.streaming.source import run_to_end
 
 SESSION_ROW = T.StructType(
@@ -25,45 +24,51 @@ SESSION_ROW = T.StructType(
 )
 
 
-def _number_sessions(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Number a caller's new turns in arrival order, continuing from the stored count of
-    ending turns, and store the new count."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    ends_before = state.get[0] if state.exists else 0
-    rows = rows.sort_values(["received_at", "ts", "turn_id"], kind="stable")
-    ends = rows["is_end"].astype("int64")
-    rows["session_no"] = 1 + ends_before + ends.cumsum() - ends
-    state.update((int(ends_before + ends.sum()),))
-    yield rows[[f.name for f in SESSION_ROW.fields]]
-
-
-def session_stream(first_deliveries: DataFrame) -> DataFrame:
-    """Session number of every turn of a stream of first deliveries.
-
-    One small state record per caller holds the number of its ending turns so far. A turn's
-    session is 1 plus the caller's ending turns that arrived before it, so a late turn joins
-    the session that is open when it arrives. Within a micro-batch turns are ordered by
+ENDS = "caller string, ends long"
+
+
+def _write(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a micro-batch's rows to a new folder. A batch replayed after a failure gets another
+    one, which counts instead of the earlier."""
+    rows.write.parquet(f"{folder}/batch_id={batch_id}/attempt={time.time_ns()}")
+
+
+def _last_attempts(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
+    """What the last attempt of each micro-batch wrote, with its ``batch_id``."""
+    rows = spark.read.schema(schema).parquet(folder)
+    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(last), ["batch_id", "attempt"]).drop("attempt")
+
+
+def stream_sessions(first_deliveries: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Write the session number of every turn of a stream of first deliveries to ``folder``,
+    to be read by ``read_sessions``.
+
+    A turn's session is 1 plus the caller's ending turns that arrived before it, so a late turn
+    joins the session that is open when it arrives. Within a micro-batch turns are ordered by
     (received_at, ts, turn_id); micro-batches must therefore follow arrival order, which
     holds when each one takes whole files of a log written in arrival order.
+
+    A micro-batch is numbered by many tasks, also where one caller has most of its turns. Each
+    caller's ending turns so far are saved under ``checkpoint`` and survive a restart.
     """
-    clean = turn_flags(clean_turns(first_deliveries)).select(
-        "turn_id", "caller", "ts", "received_at", "is_end"
-    )
-    return clean.groupBy("caller").applyInPandasWithState(
-        _number_sessions,
-        outputStructType=SESSION_ROW,
-        stateStructType="ends long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def stream_sessions(first_deliveries: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Append session numbers to the Parquet table ``table``; the per-caller state lives in
-    ``checkpoint`` and survives a restart."""
-    writer = session_stream(first_deliveries).writeStream.format("parquet").option("path", table)
-    return run_to_end(writer.outputMode("append"), checkpoint)
+    clean = turn_flags(clean_turns(first_deliveries)).select("turn_id", "caller", "ts", "received_at", "is_end")
+    saved = f"{checkpoint}/ends"
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = spark.createDataFrame([], ENDS)
+        if batch_id:
+            before = _last_attempts(spark, saved, ENDS).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        numbered = sessionize(batch, order=("received_at", "ts", "turn_id")).join(before, "caller", "left")
+        session_no = F.col("session_no") + F.coalesce("ends", F.lit(0))
+        _write(numbered.withColumn("session_no", session_no).select(*SESSION_ROW.names), folder, batch_id)
+        new = batch.groupBy("caller").agg(F.sum(F.col("is_end").cast("long")).alias("ends"))
+        _write(before.union(new).groupBy("caller").agg(F.sum("ends").alias("ends")), saved, batch_id)
+
+    return run_to_end(clean.writeStream.foreachBatch(number), checkpoint)
+
+
+def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """All turns that ``stream_sessions`` numbered."""
+    return _last_attempts(spark, folder, SESSION_ROW).select(*SESSION_ROW.names)

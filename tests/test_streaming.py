@@ -4,6 +4,7 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.plans import dialog as D
 from reviewlens.schemas import DIALOG_TURN
@@ -64,7 +65,7 @@ def test_session_stream_numbers_in_arrival_order(spark, data_root, scratch, log_
             turn_stream(spark, first), sessions, os.path.join(scratch, "ck2")
         )
         _finish_log(data_root, log_folder)
-    got = spark.read.schema(S.SESSION_ROW).parquet(sessions)
+    got = S.read_sessions(spark, sessions)
     raw = [r.asDict() for r in read_table(spark, f"{data_root}/odd", "dialog_turn").collect()]
     turns = ref.normalized(raw)
     received = {r["turn_id"]: r["received_at"] for r in ref.first_deliveries(raw)}
@@ -78,6 +79,21 @@ def test_session_stream_numbers_in_arrival_order(spark, data_root, scratch, log_
     assert _rows(got) == sorted((tuple(normalize(v) for v in r) for r in want), key=repr)
 
 
+def test_sessions_of_one_caller_are_numbered_by_several_tasks(spark, data_root, scratch):
+    log, sessions = os.path.join(scratch, "log"), os.path.join(scratch, "sessions")
+    turns = read_table(spark, f"{data_root}/odd", "dialog_turn")
+    nobody = F.lit(None).cast("string")
+    turns.withColumns({"from_number": nobody, "to_number": nobody}).write.parquet(log)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        S.stream_sessions(turn_stream(spark, log), sessions, os.path.join(scratch, "ck"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.option("recursiveFileLookup", "true").parquet(sessions)
+    assert files.select("caller").distinct().count() == 1
+    assert files.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_answer_stream_equals_batch_answers(spark, data_root, scratch, log_folder):
     business = read_table(spark, f"{data_root}/odd", "business")
     out, ckpt = os.path.join(scratch, "answers"), os.path.join(scratch, "ck")
