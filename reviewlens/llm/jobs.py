@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import (
-    bytepair, classifier, digests, divergence, html_text, language_model, packing, simhash, token_counts, urls,
+    bytepair, classifier, digests, divergence, html_text, language_model, packing, repeated_passages, repetition,
+    simhash, token_alignment, token_counts, urls,
 )
 from reviewlens.llm.labelled_pages import labelled_pages
 from reviewlens.llm.storage import free_name, read_table, written
@@ -159,3 +160,43 @@ def pass_quality_rules(docs: DataFrame) -> DataFrame:
     texts = written(divergence.measured(docs, prefix=prefix), "measured-texts")
     known = divergence.references(texts, prefix=prefix)
     return divergence.judged(texts, known, prefix=prefix).where(f"{prefix}kept").select(*docs.columns)
+
+
+# A repetition counts from this many words on; a passage of so many words is one that repeats.
+LEAST_RUN_WORDS, PASSAGE_WORDS = 12, 13
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """How often each text of ``docs`` repeats a passage over and over, its longest repetition,
+    and digests of all of them and of the text without what they repeat."""
+    found = docs.select("doc_id", repetition.run_finder(LEAST_RUN_WORDS).asNondeterministic()("text").alias("found"))
+    line = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    ranked = F.transform("found.runs", lambda r: F.struct(r.length, -r.start, -r.period))
+    longest = F.array_max(ranked)
+    start, length, period = -longest["col2"], longest["length"], -longest["col3"]
+    return found.select(
+        "doc_id",
+        F.size("found.runs").cast("bigint").alias("n_runs"),
+        start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(length * 1000 / period).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def distinct_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has: how many words it had, how
+    many went, and a digest of the rest."""
+    rest = repeated_passages.remove_repeated(read_table(spark, data_dir, "documents"), PASSAGE_WORDS)
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the 32k vocabulary match in every document."""
+    found = token_alignment.align_corpus(
+        read_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"), _vocabulary("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )

@@ -40,4 +40,4 @@ def test_model_is_normalised_and_learns_what_follows():
     table = L.train(runs, counts)
     assert np.allclose(np.exp(table).sum(axis=2), 1, atol=1e-4)
     for last in range(10):
-        assert np.exp(table[last - 1, last, (last + 1) % 10]) == pytest.approx(0.82, abs=0.08)
+        assert np.exp(table[(last - 1) % 10, last, (last + 1) % 10]) == pytest.approx(0.82, abs=0.08)
