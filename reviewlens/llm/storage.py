@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.session import fresh_path, shared_dir
@@ -20,6 +23,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def little_disk(spark: SparkSession) -> Iterator[None]:
+    """Tables written in this context are packed well, and the shuffle files of each are removed
+    as soon as it is written. For steps that are run once."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """A small table kept as a checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
