@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.schemas import DIALOG_TURN
 from reviewlens.session import fresh_path
 from reviewlens.sources.tables import read_table
 from reviewlens.streaming import answers as A
@@ -22,26 +21,17 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return turn_stream(spark, f"{data_dir.rstrip('/')}/{LOG}", files_per_trigger=1)
 
 
-def _first_deliveries_table(spark: SparkSession, data_dir: str) -> str:
-    out = fresh_path(spark, "stream", "first_deliveries")
-    U.stream_dedupe_turns(_log(spark, data_dir), f"{out}/table", f"{out}/checkpoint")
-    return f"{out}/table"
-
-
 def stream_dedupe_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log streamed into a table holding each turn's first delivery."""
-    table = _first_deliveries_table(spark, data_dir)
-    return spark.read.schema(DIALOG_TURN).parquet(table)
+    out = fresh_path(spark, "stream", "first_deliveries")
+    U.stream_dedupe_turns(_log(spark, data_dir), f"{out}/table", f"{out}/checkpoint")
+    return U.read_turns(spark, f"{out}/table")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions over the stream of first deliveries written by the dedupe stream."""
-    table = _first_deliveries_table(spark, data_dir)
+    """The session number of every turn of the log, kept current as its files stream in."""
     out = fresh_path(spark, "stream", "sessions")
-    # The dedupe table's part files are split by turn id, not by time, so each micro-batch
-    # takes every file written so far; turns are then ordered by arrival within it.
-    firsts = turn_stream(spark, table)
-    S.stream_sessions(firsts, f"{out}/table", f"{out}/checkpoint")
+    S.stream_sessions(_log(spark, data_dir), f"{out}/table", f"{out}/checkpoint")
     return S.read_sessions(spark, f"{out}/table")
 
 

@@ -9,6 +9,8 @@ turn, caller or request set are separate functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -354,32 +356,35 @@ def _pieces(text: str) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), *[of_length(n + 1) for n in range(GRAM)]))
 
 
-def _best_matches(
-    business: DataFrame, wanted: DataFrame, k: int, min_stars: float, piece: Column, matches: Column
-) -> DataFrame:
-    """``(city, category, names)``: for each wanted ``(city, category)``, the names of the ``k``
-    best groups of that city rated at least ``min_stars`` for which ``matches`` holds between
-    ``categories`` and ``category``. ``piece`` is text of up to GRAM characters that any match
-    has.
-
-    Only the ``k`` best groups of each categories string can be among the answers. The distinct
-    strings of a city meet the requests in an equi-join on the piece, before the test itself.
-    """
+def rated_groups(business: DataFrame, k: int, min_stars: float) -> DataFrame:
+    """The ``k`` best business groups of each city and categories string, rated at least
+    ``min_stars``: ``(city, categories, name, stars, hours, count)``. No search finds any other."""
     rated = business.where(
         (F.col("stars") >= min_stars) & F.col("city").isNotNull() & F.col("categories").isNotNull()
     )
     groups = rated.groupBy("city", "categories", "name", "stars", "hours").count()
-    best = top_k(groups, search_order(), k, partition_by=["city", "categories"]).drop("rank")
-    found = (
-        rated.select("city", "categories")
-        .distinct()
-        .withColumn("_piece", F.explode(_pieces("categories")))
-        .join(wanted.withColumn("_piece", piece), ["city", "_piece"])
-        .where(matches)
-        .select("city", "categories", "category")
+    return top_k(groups, search_order(), k, partition_by=["city", "categories"]).drop("rank")
+
+
+def category_pieces(groups: DataFrame) -> DataFrame:
+    """``(city, piece, categories)``: the distinct categories strings of each city under each of
+    their pieces of up to GRAM characters."""
+    return groups.select("city", "categories").distinct().select(
+        "city", F.explode(_pieces("categories")).alias("piece"), "categories"
     )
+
+
+def ranked_names(groups: DataFrame, pieces: DataFrame, wanted: DataFrame, k: int, matches: Column) -> DataFrame:
+    """``(city, category, names)``: for each wanted ``(city, category, piece)``, the names of the
+    ``k`` best of the city's ``groups`` for which ``matches`` holds between ``categories`` and
+    ``category``. Any match must have the text ``piece``.
+
+    The distinct categories strings of a city meet the requests in an equi-join on the piece,
+    before the test itself.
+    """
+    found = pieces.join(wanted, ["city", "piece"]).where(matches).select("city", "categories", "category")
     ranked = top_k(
-        found.join(best, ["city", "categories"]), search_order(), k, partition_by=["city", "category"]
+        found.join(groups, ["city", "categories"]), search_order(), k, partition_by=["city", "category"]
     )
     return ranked.groupBy("city", "category").agg(
         F.transform(
@@ -388,6 +393,15 @@ def _best_matches(
     )
 
 
+def with_first_piece(wanted: DataFrame) -> DataFrame:
+    """Adds ``piece``, the start of ``category``, which any text that contains it has."""
+    return wanted.withColumn("piece", F.substring("category", 1, GRAM))
+
+
+def has_category() -> Column:
+    return contains_text(F.col("categories"), F.col("category"))
+
+
 def best_names(
     business: DataFrame, wanted: DataFrame, k: int = 3, min_stars: float = 4
 ) -> DataFrame:
@@ -395,8 +409,8 @@ def best_names(
     of that city (any state) rated at least ``min_stars`` whose categories contain the
     category: ``(city, category, names)``. Requests with no match get no row."""
     listed = business.join(wanted.select("city").distinct(), "city", "left_semi")
-    contains = contains_text(F.col("categories"), F.col("category"))
-    return _best_matches(listed, wanted, k, min_stars, F.substring("category", 1, GRAM), contains)
+    groups = rated_groups(listed, k, min_stars)
+    return ranked_names(groups, category_pieces(groups), with_first_piece(wanted), k, has_category())
 
 
 def _distinct_requests(requests: DataFrame) -> DataFrame:
@@ -427,11 +441,17 @@ def answer_requests(
     the best names are found once per such pair, and the answers are joined back. A request
     without a match gets an empty list; a malformed one gets null names and answer.
     """
+    return answer_by(requests, lambda wanted: best_names(business, wanted, k, min_stars))
+
+
+def answer_by(requests: DataFrame, find_names: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``answer_requests`` with the names that ``find_names`` has for the distinct
+    ``(city, category)``: ``(city, category, names)``."""
     # The requests are read more than once (distinct pairs, answers); checkpointing this small
     # slice of the log runs its de-duplication and parsing once.
     shared_dir(requests.sparkSession)
     requests = requests.checkpoint()
-    names = best_names(business, _distinct_requests(requests), k, min_stars)
+    names = find_names(_distinct_requests(requests))
     return _with_answers(requests, names).select(
         "turn_id", "item_pos", "category", "city", "malformed", "names", "answer"
     )
@@ -458,7 +478,8 @@ def answer_requests_at_place(
     local = business.where((F.col("state") == state) & (F.col("city") == city))
     piece = pattern_start(F.col("category"), GRAM)
     matches = matches_pattern(F.col("categories"), F.col("category"))
-    names = _best_matches(local, wanted, k, min_stars, piece, matches).drop("city")
+    groups = rated_groups(local, k, min_stars)
+    names = ranked_names(groups, category_pieces(groups), wanted.withColumn("piece", piece), k, matches).drop("city")
     return _with_answers(requests, names, ["category"]).select(
         "turn_id", "item_pos", "category", "city", "names", "answer"
     )

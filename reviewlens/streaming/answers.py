@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.plans.dialog import (
-    answer_requests,
+    answer_by,
     clean_turns,
     reply_items,
     with_directives,
     with_routes,
     with_slots,
 )
+from reviewlens.session import fresh_path
+from reviewlens.streaming.search_index import SearchIndex
 from reviewlens.streaming.source import run_to_end
 
 
@@ -43,11 +45,15 @@ def stream_answers(
 ) -> StreamingQuery:
     """Answer search requests micro-batch by micro-batch. Each batch's answers are written to
     ``<folder>/batch_id=<id>`` in overwrite mode, so a batch replayed after a failure
-    replaces its own output; redelivered turns are dropped before answering."""
+    replaces its own output; redelivered turns are dropped before answering.
+
+    The listings are read once, into a search index; a micro-batch reads only the parts of it
+    that its requests ask for."""
     requests = search_rows(distinct_turns(turns, horizon))
+    index = SearchIndex.build(business, fresh_path(business.sparkSession, "search-index"), k, min_stars)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_requests(batch, business, k, min_stars)
+        answers = answer_by(batch, index.best_names)
         answers.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
     return run_to_end(requests.writeStream.foreachBatch(write_batch), checkpoint)

@@ -2,70 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from reviewlens.operators.dedupe import first_per_key
 from reviewlens.schemas import DIALOG_TURN
+from reviewlens.streaming.corrected import CorrectedTable
 from reviewlens.streaming.source import run_to_end
 
+# Turn ids that share a bucket. A micro-batch of a log with rising ids touches few buckets.
+IDS_PER_BUCKET = 500_000
+
 
-def _first_keeper(expire: bool):
-    """The per-turn state function: emit the earliest delivery of a turn the first time the
-    turn is seen and remember it; with ``expire``, forget it once the watermark passes its
-    first delivery."""
+def earliest(deliveries: DataFrame) -> DataFrame:
+    """The delivery of each turn with the smallest ``received_at``."""
+    return first_per_key(deliveries, ["turn_id"], [F.col("received_at")])
 
-    def keep_first(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values("received_at", kind="stable").head(1)
-        state.update((True,))
-        if expire:
-            state.setTimeoutTimestamp(int(first["_received_ms"].iloc[0]) + 1)
-        yield first.drop(columns="_received_ms")
 
-    return keep_first
+def _table(spark: SparkSession, folder: str, ids_per_bucket: int) -> CorrectedTable:
+    return CorrectedTable(spark, folder, DIALOG_TURN, F.floor(F.col("turn_id") / ids_per_bucket))
 
 
-def first_delivery_stream(turns: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Stream of the first delivery (smallest ``received_at``) of every turn.
+def stream_dedupe_turns(
+    turns: DataFrame, folder: str, checkpoint: str, ids_per_bucket: int = IDS_PER_BUCKET
+) -> StreamingQuery:
+    """Keep the first delivery of every turn in ``folder``, to be read by ``read_turns``.
 
-    Keyed state remembers each turn id that was emitted, so a redelivery is dropped whether
-    it comes in the same micro-batch, a later one, or after a restart from the checkpoint.
-    The state is spread over tasks by turn id. Without ``horizon`` every turn id is kept;
-    with one (such as '2 days'), a turn is forgotten once the ``received_at`` watermark is
-    that far past its first delivery, which bounds the state but lets a redelivery later
-    than that through.
+    The first delivery is the one with the smallest ``received_at``, in whatever order the files
+    of the log come: a delivery that turns out to be earlier replaces the one kept so far. The
+    table itself remembers the turns, so there is no other state that grows.
     """
-    timeout = GroupStateTimeout.NoTimeout
-    if horizon is not None:
-        turns = turns.withWatermark("received_at", horizon)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    keyed = turns.withColumn("_received_ms", F.unix_millis("received_at"))
-    return keyed.groupBy("turn_id").applyInPandasWithState(
-        _first_keeper(horizon is not None),
-        outputStructType=DIALOG_TURN,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=timeout,
-    )
 
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        table = _table(batch.sparkSession, folder, ids_per_bucket)
+        table.merge(batch_id, earliest(batch), earliest)
 
-def stream_dedupe_turns(
-    turns: DataFrame, table: str, checkpoint: str, horizon: str | None = None
-) -> StreamingQuery:
-    """Append the first delivery of every turn to the Parquet table ``table``. The file sink
-    commits each micro-batch once, so a restart neither loses nor repeats rows."""
-    stream = first_delivery_stream(turns, horizon)
-    writer = stream.writeStream.format("parquet").option("path", table)
-    return run_to_end(writer.outputMode("append"), checkpoint)
+    return run_to_end(turns.writeStream.foreachBatch(keep), checkpoint)
+
+
+def read_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """The first delivery of every turn seen so far by ``stream_dedupe_turns``."""
+    return _table(spark, folder, IDS_PER_BUCKET).read()

@@ -2,73 +2,77 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.plans.dialog import clean_turns, sessionize, turn_flags
+from reviewlens.streaming.corrected import CorrectedTable
+from reviewlens.streaming.dedupe import IDS_PER_BUCKET, earliest
 from reviewlens.streaming.source import run_to_end
 
-SESSION_ROW = T.StructType(
+TURN = T.StructType(
     [
         T.StructField("turn_id", T.LongType()),
         T.StructField("caller", T.StringType()),
         T.StructField("ts", T.TimestampType()),
         T.StructField("received_at", T.TimestampType()),
         T.StructField("is_end", T.BooleanType()),
-        T.StructField("session_no", T.LongType()),
     ]
 )
+CALLER = T.StructType([T.StructField("caller", T.StringType()), T.StructField("ends", T.LongType())])
+CALLER_BUCKETS = 64
+
 
+def _turns(spark: SparkSession, folder: str, ids_per_bucket: int = IDS_PER_BUCKET) -> CorrectedTable:
+    return CorrectedTable(spark, f"{folder}/turns", TURN, F.floor(F.col("turn_id") / ids_per_bucket))
 
-ENDS = "caller string, ends long"
 
+def _callers(spark: SparkSession, folder: str) -> CorrectedTable:
+    return CorrectedTable(spark, f"{folder}/callers", CALLER, F.pmod(F.xxhash64("caller"), F.lit(CALLER_BUCKETS)))
 
-def _write(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a micro-batch's rows to a new folder. A batch replayed after a failure gets another
-    one, which counts instead of the earlier."""
-    rows.write.parquet(f"{folder}/batch_id={batch_id}/attempt={time.time_ns()}")
 
+def _ends(turns: DataFrame, sign: int) -> DataFrame:
+    """How many ending turns each caller has, times ``sign``."""
+    return turns.groupBy("caller").agg((F.sum(F.col("is_end").cast("long")) * sign).alias("ends"))
 
-def _last_attempts(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
-    """What the last attempt of each micro-batch wrote, with its ``batch_id``."""
-    rows = spark.read.schema(schema).parquet(folder)
-    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(F.broadcast(last), ["batch_id", "attempt"]).drop("attempt")
 
+def _added_up(callers: DataFrame) -> DataFrame:
+    return callers.groupBy("caller").agg(F.sum("ends").alias("ends"))
 
-def stream_sessions(first_deliveries: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
-    """Write the session number of every turn of a stream of first deliveries to ``folder``,
-    to be read by ``read_sessions``.
 
-    A turn's session is 1 plus the caller's ending turns that arrived before it, so a late turn
-    joins the session that is open when it arrives. Within a micro-batch turns are ordered by
-    (received_at, ts, turn_id); micro-batches must therefore follow arrival order, which
-    holds when each one takes whole files of a log written in arrival order.
+def stream_sessions(
+    log: DataFrame, folder: str, checkpoint: str, ids_per_bucket: int = IDS_PER_BUCKET
+) -> StreamingQuery:
+    """Follow the raw log and keep in ``folder`` what session numbers need: the first delivery of
+    every turn, and one record per caller with their ending turns so far.
 
-    A micro-batch is numbered by many tasks, also where one caller has most of its turns. Each
-    caller's ending turns so far are saved under ``checkpoint`` and survive a restart.
+    Files may come in any order. A turn that arrived before others already seen, or an earlier
+    delivery of a known turn, moves the numbers of later turns; ``read_sessions`` gives them as
+    the whole log so far has them. A micro-batch rewrites only the buckets of its own turns and
+    callers.
     """
-    clean = turn_flags(clean_turns(first_deliveries)).select("turn_id", "caller", "ts", "received_at", "is_end")
-    saved = f"{checkpoint}/ends"
+    clean = turn_flags(clean_turns(log)).select(*TURN.names)
 
-    def number(batch: DataFrame, batch_id: int) -> None:
+    def follow(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = spark.createDataFrame([], ENDS)
-        if batch_id:
-            before = _last_attempts(spark, saved, ENDS).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
-        numbered = sessionize(batch, order=("received_at", "ts", "turn_id")).join(before, "caller", "left")
-        session_no = F.col("session_no") + F.coalesce("ends", F.lit(0))
-        _write(numbered.withColumn("session_no", session_no).select(*SESSION_ROW.names), folder, batch_id)
-        new = batch.groupBy("caller").agg(F.sum(F.col("is_end").cast("long")).alias("ends"))
-        _write(before.union(new).groupBy("caller").agg(F.sum("ends").alias("ends")), saved, batch_id)
+        old, new = _turns(spark, folder, ids_per_bucket).merge(batch_id, earliest(batch), earliest)
+        change = _added_up(_ends(new, 1).unionByName(_ends(old, -1)))
+        known = _callers(spark, folder)
+        known.merge(batch_id, change.where(F.col("ends") != 0), _added_up)
 
-    return run_to_end(clean.writeStream.foreachBatch(number), checkpoint)
+    return run_to_end(clean.writeStream.foreachBatch(follow), checkpoint)
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """All turns that ``stream_sessions`` numbered."""
-    return _last_attempts(spark, folder, SESSION_ROW).select(*SESSION_ROW.names)
+    """Every turn with its ``session_no``: 1 plus the caller's ending turns that arrived before
+    it, by (received_at, ts, turn_id)."""
+    turns = sessionize(_turns(spark, folder).read(), order=("received_at", "ts", "turn_id"))
+    return turns.select(*TURN.names, "session_no")
+
+
+def read_open_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The session that each caller's next turn will join: ``(caller, session_no)``, for callers
+    who have ended one."""
+    return _callers(spark, folder).read().select("caller", (F.col("ends") + 1).alias("session_no"))
