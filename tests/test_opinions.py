@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -153,3 +154,21 @@ def test_recommendations_by_kind(spark, data_root):
                 want |= {(user, *place, kind, n + 1): -s for n, (s, _) in enumerate(scores)}
     assert got and set(got) == set(want)
     assert all(abs(got[key][1] - score) < 1e-4 for key, score in want.items())
+
+
+@pytest.mark.parametrize("many_likes", [3, 1000])
+def test_also_liked_with_users_who_like_everything(spark, many_likes):
+    rng = random.Random(4)
+    likes = {(f"u{rng.randrange(60)}", f"b{rng.randrange(80):02}") for _ in range(200)}
+    likes |= {("all", f"b{k:02}") for k in range(90)} | {("most", f"b{k:02}") for k in range(0, 90, 2)}
+    ratings = spark.createDataFrame([(u, b, 5.0) for u, b in likes] + [("x", "b99", 1.0)], "user_id string, business_id string, stars double")
+    fans = {}
+    for user, business in likes:
+        fans.setdefault(business, set()).add(user)
+    want = {}
+    for a in fans:
+        others = [(-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), b, len(fans[a] & fans[b])) for b in fans if a != b]
+        for rank, (similarity, b, common) in enumerate(sorted(o for o in others if o[2])[:4], 1):
+            want[a, rank] = (b, common, pytest.approx(-similarity))
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in O.also_liked_businesses(ratings, 4, many_likes=many_likes).collect()}
+    assert got == want
