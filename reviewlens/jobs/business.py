@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import business as B
 from reviewlens.plans import nearby as N
+from reviewlens.plans import places as P
 from reviewlens.plans import tips as T
+from reviewlens.plans.ratings import rating_triples
 from reviewlens.sources.tables import read_table
 
 
@@ -138,3 +140,8 @@ def tip_activity_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and malformed tip dates per business, with the valid date range."""
     return T.tip_date_quality(_tip(spark, data_dir))
+
+
+def merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business ids that are one place, with the reviews of all ids of the place."""
+    return P.merge_listings(_business(spark, data_dir), rating_triples(read_table(spark, data_dir, "review")))

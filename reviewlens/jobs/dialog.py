@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.plans import dialog as D
+from reviewlens.plans.advice import ratings_when_recommended as ratings_then_and_since
+from reviewlens.plans.ratings import rating_triples
+from reviewlens.plans.spelling import answer_misspelt_requests as answer_misspelt
 from reviewlens.session import fresh_path
 from reviewlens.sources.tables import read_table
 
@@ -117,3 +121,15 @@ def reply_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def caller_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turns, sessions, searches and unanswered searches per caller and UTC day."""
     return D.caller_activity_by_day(_turns(spark, data_dir), _business(spark, data_dir))
+
+
+def answer_misspelt_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every search request answered by the nearest known city and category."""
+    return answer_misspelt(D.search_requests(_turns(spark, data_dir)), _business(spark, data_dir))
+
+
+def ratings_when_recommended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each recommended business was rated before it was recommended, and since."""
+    reviews = rating_triples(read_table(spark, data_dir, "review"), F.col("date"))
+    requests = D.search_requests(_turns(spark, data_dir))
+    return ratings_then_and_since(requests, _business(spark, data_dir), reviews)

@@ -346,7 +346,7 @@ def caller_session_summary(turns: DataFrame, chunk_seconds: int = 3600) -> DataF
 GRAM = 3
 
 
-def _pieces(text: str) -> Column:
+def pieces_of(text: str) -> Column:
     """The distinct substrings of ``text`` of up to GRAM characters, '' among them."""
     start = F.sequence(F.lit(1), F.greatest(F.char_length(text), F.lit(1)))
 
@@ -370,22 +370,27 @@ def category_pieces(groups: DataFrame) -> DataFrame:
     """``(city, piece, categories)``: the distinct categories strings of each city under each of
     their pieces of up to GRAM characters."""
     return groups.select("city", "categories").distinct().select(
-        "city", F.explode(_pieces("categories")).alias("piece"), "categories"
+        "city", F.explode(pieces_of("categories")).alias("piece"), "categories"
     )
 
 
-def ranked_names(groups: DataFrame, pieces: DataFrame, wanted: DataFrame, k: int, matches: Column) -> DataFrame:
-    """``(city, category, names)``: for each wanted ``(city, category, piece)``, the names of the
-    ``k`` best of the city's ``groups`` for which ``matches`` holds between ``categories`` and
-    ``category``. Any match must have the text ``piece``.
+def ranked_groups(groups: DataFrame, pieces: DataFrame, wanted: DataFrame, k: int, matches: Column) -> DataFrame:
+    """For each wanted ``(city, category, piece)``, the ``k`` best of the city's ``groups`` for
+    which ``matches`` holds between ``categories`` and ``category``, with their ``rank``. Any
+    match must have the text ``piece``.
 
     The distinct categories strings of a city meet the requests in an equi-join on the piece,
     before the test itself.
     """
     found = pieces.join(wanted, ["city", "piece"]).where(matches).select("city", "categories", "category")
-    ranked = top_k(
+    return top_k(
         found.join(groups, ["city", "categories"]), search_order(), k, partition_by=["city", "category"]
     )
+
+
+def ranked_names(groups: DataFrame, pieces: DataFrame, wanted: DataFrame, k: int, matches: Column) -> DataFrame:
+    """The names of the ``ranked_groups``: ``(city, category, names)``."""
+    ranked = ranked_groups(groups, pieces, wanted, k, matches)
     return ranked.groupBy("city", "category").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "name"))), lambda r: r["name"]

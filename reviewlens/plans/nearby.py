@@ -35,7 +35,7 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord, F.lit(1.0)))
 
 
-def _cell(level: Column) -> list[Column]:
+def grid_cell(level: Column) -> list[Column]:
     """The three cell numbers, at ``level``, of the place in ``latitude`` and ``longitude``."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     cells = F.pow(F.lit(2.0), level)
@@ -48,7 +48,7 @@ def _cell(level: Column) -> list[Column]:
 def _in_cells(places: DataFrame) -> DataFrame:
     """``places`` once for each level, with ``level``, ``x``, ``y`` and ``z``."""
     levels = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
-    return levels.select("*", *_cell(F.col("level")))
+    return levels.select("*", *grid_cell(F.col("level")))
 
 
 def nearby_alternatives(business: DataFrame, k: int = 3, min_stars: float = 4) -> DataFrame:
@@ -79,7 +79,7 @@ def nearby_alternatives(business: DataFrame, k: int = 3, min_stars: float = 4) -
         F.max(F.when(F.col("n").isNotNull(), F.col("level"))).alias("full_level")
     )
     wider = F.greatest(F.coalesce("full_level", F.lit(0)) - 1, F.lit(0))
-    around = finest.withColumn("level", wider).select("*", *_cell(F.col("level")))
+    around = finest.withColumn("level", wider).select("*", *grid_cell(F.col("level")))
     for axis in "xyz":
         near = F.array(*[F.col(axis) + step for step in (-1, 0, 1)])
         around = around.withColumn(axis, F.explode(near))
