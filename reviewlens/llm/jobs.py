@@ -194,9 +194,9 @@ def distinct_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of the byte-level and the 32k vocabulary match in every document."""
     found = token_alignment.align_corpus(
-        read_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"), _vocabulary("piece_bpe_32k.model")
+        read_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"), _vocabulary("piece_bpe_32k.model"),
+        groups_as=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
     )
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
     )

@@ -9,28 +9,39 @@ the shift is a new one.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.bytepair import encode_text, encoding_of, read_bytes
-from reviewlens.llm.storage import written
+from reviewlens.llm.storage import little_disk, written
 
-ALIGNED = (
-    "struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups: string, "
-    "links: array<struct<a: int, b: int, n: int>>>"
-)
+LINKS = "links: array<struct<a: int, b: int, n: int>>"
+# Aligned texts that are held at once.
+TEXTS_AT_ONCE = 256
+
+
+class PairTexts(dict):
+    """How one-to-one groups are written, kept for pairs that come again."""
+
+    def __missing__(self, pair: tuple[int, int]) -> str:
+        if len(self) > 500_000:
+            self.clear()
+        self[pair] = text = f"{pair[0]}|{pair[1]}"
+        return text
 
 
 def equal_stretch(a: list[int], b: list[int], i: int, j: int) -> int:
     """For how many items ``a`` from ``i`` equals ``b`` from ``j``: in steps of doubling length
     while whole steps agree, then of halving length."""
-    most, done, step = min(len(a) - i, len(b) - j), 0, 1
+    most, done, step = min(len(a) - i, len(b) - j), 0, 4
     while done < most and a[i + done : i + done + step] == b[j + done : j + done + step]:
         done = min(done + step, most)
         step *= 2
@@ -71,46 +82,43 @@ class Aligner:
 
         self._a = encoding_of(rank_file)
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model_file)
-        self._bytes_a = [self._a.decode_single_token_bytes(k) for k in range(self._a.n_vocab)]
+        self._sizes_a = [len(self._a.decode_single_token_bytes(k)) for k in range(self._a.n_vocab)]
         self._bytes_b = [
             bytes([int(piece[3:-1], 16)]) if self._b.is_byte(k) else piece.replace("▁", " ").encode()
             for k, piece in enumerate(map(self._b.id_to_piece, range(len(self._b))))
         ]
-        self._sizes_a, self._sizes_b = (list(map(len, x)) for x in (self._bytes_a, self._bytes_b))
+        self._sizes_b = list(map(len, self._bytes_b))
+        self._pair_texts = PairTexts()
 
     def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
         """Ids of both vocabularies for the text with a space before it; none for a null or
-        empty text, or if the tokens of either do not spell these bytes."""
+        empty text, or if the second vocabulary's tokens do not spell these bytes. Those of the
+        first always do."""
         if text:
-            whole = f" {text}"
-            a, b = encode_text(self._a, whole).tolist(), self._b.encode(text, num_threads=1)
-            spelled = whole.encode()
-            if b"".join([self._bytes_a[k] for k in a]) == spelled == b"".join([self._bytes_b[k] for k in b]):
-                return a, b
+            b = self._b.encode(text, num_threads=1)
+            if b"".join(map(self._bytes_b.__getitem__, b)) == b" " + text.encode():
+                return encode_text(self._a, f" {text}").tolist(), b
         return [], []
 
-    def align(self, text: str | None) -> tuple[int, int, int, int, str, list[tuple[int, int, int]]]:
+    def align(self, text: str | None) -> tuple[int, int, int, int, str, Counter]:
         """Numbers of tokens, groups and links of a text, its groups, and its linked ids."""
         a, b = self.tokens(text)
-        ends_a = list(accumulate([self._sizes_a[k] for k in a]))
-        ends_b = list(accumulate([self._sizes_b[k] for k in b]))
-        groups, links, n_groups = [], Counter(), 0
+        ends_a = list(accumulate(map(self._sizes_a.__getitem__, a)))
+        ends_b = list(accumulate(map(self._sizes_b.__getitem__, b)))
+        groups, links, written_pair = [], [], self._pair_texts.__getitem__
         entries = aligned_groups(ends_a, ends_b)
         for (i, j, same), (next_i, next_j, _) in zip(entries, [*entries[1:], (len(a), len(b), 0)]):
             if same:
                 pairs = list(zip(a[i : i + same], b[j : j + same]))
-                groups += [f"{x}|{y}" for x, y in pairs]
-                links.update(pairs)
-                n_groups += same
+                groups += map(written_pair, pairs)
+                links += pairs
                 continue
-            n_groups += 1
             groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
             while i < next_i:
-                links[a[i], b[j]] += 1
+                links.append((a[i], b[j]))
                 end_a, end_b = ends_a[i], ends_b[j]
                 i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        rows = [(x, y, n) for (x, y), n in links.items()]
-        return len(a), len(b), n_groups, links.total(), ";".join(groups), rows
+        return len(a), len(b), len(groups), len(links), ";".join(groups), Counter(links)
 
 
 @lru_cache(maxsize=2)
@@ -119,58 +127,65 @@ def aligner_of(rank_file: bytes, model_file: bytes) -> Aligner:
     return Aligner(rank_file, model_file)
 
 
-def aligner(spark: SparkSession, rank_path: str, model_path: str) -> Callable[[Column | str], Column]:
-    """A column function from texts to a struct: ``n_a`` and ``n_b`` tokens, ``n_groups``,
+def align_texts(docs: DataFrame, rank_path: str, model_path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with the text column replaced by: ``n_a`` and ``n_b`` tokens, ``n_groups``,
     ``n_links`` (pairs of tokens that share a byte), ``groups`` as text, and ``links``, each pair
-    of linked ids with how often it occurs.
+    of linked ids with how often it occurs. The other columns must have other names.
 
     ``groups`` has the ids of each group, those of the first vocabulary before the bar:
     ``a1,a2|b1;a3|b2,b3``. Strings of special tokens are ordinary text. Null and empty texts, and
-    those that a vocabulary does not spell exactly, have no tokens.
+    those that the second vocabulary does not spell exactly, have no tokens.
     """
+    spark = docs.sparkSession
     files = spark.sparkContext.broadcast((read_bytes(spark, rank_path), read_bytes(spark, model_path)))
-    link = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
+    kept = docs.drop(text_col).schema
+    columns_out = [*kept.names, "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
 
-    @F.arrow_udf(ALIGNED)
-    def align(texts: pa.Array) -> pa.Array:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = aligner_of(*files.value)
-        columns = list(zip(*(found.align(text.as_py()) for text in texts))) or [()] * 6
-        links = [row for rows in columns[5] for row in rows]
-        ids = [pa.array(x, pa.int32()) for x in (zip(*links) if links else ((), (), ()))]
-        offsets = pa.array(accumulate(map(len, columns[5]), initial=0), pa.int32())
-        flat = pa.StructArray.from_arrays(ids, fields=list(link))
-        return pa.StructArray.from_arrays(
-            [*(pa.array(x, pa.int64()) for x in columns[:4]), pa.array(columns[4], pa.string()), pa.ListArray.from_arrays(offsets, flat)],
-            ["n_a", "n_b", "n_groups", "n_links", "groups", "links"],
-        )
-
-    return align
+        parts = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for part in parts:
+            *numbers, groups, links = zip(*(found.align(text.as_py()) for text in part.columns[-1]))
+            ids_a, ids_b, counts = array("i"), array("i"), array("i")
+            for linked in links:
+                ids_a.extend([a for a, _ in linked])
+                ids_b.extend([b for _, b in linked])
+                counts.extend(linked.values())
+            flat = pa.StructArray.from_arrays([pa.array(np.frombuffer(x, np.int32)) for x in (ids_a, ids_b, counts)], ["a", "b", "n"])
+            offsets = pa.array(accumulate(map(len, links), initial=0), pa.int32())
+            columns = [pa.array(x, pa.int64()) for x in numbers] + [pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, flat)]
+            yield pa.RecordBatch.from_arrays(part.columns[:-1] + columns, columns_out)
+
+    names = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept)
+    schema = f"{names}, n_a long, n_b long, n_groups long, n_links long, groups string, {LINKS}"
+    return docs.select(*kept.names, text_col).mapInArrow(align, schema)
 
 
 def align_corpus(
-    docs: DataFrame, rank_path: str, model_path: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rank_path: str, model_path: str, id_col: str = "doc_id", text_col: str = "text",
+    groups_as: Callable[[Column], Column] = lambda groups: groups,
 ) -> DataFrame:
     """One row for each row of ``docs``: ``id_col``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``
-    and ``groups`` as ``aligner`` has them; ``n_best``, its links to the partner that most
+    and ``groups`` as ``align_texts`` has them; ``n_best``, its links to the partner that most
     documents of the corpus have for the first vocabulary's token (several if they tie); and
     ``count_sum``, the numbers of documents that have each of its links, added up.
 
-    Repeated rows count as documents of their own.
+    Repeated rows count as documents of their own. ``groups_as`` is applied to ``groups`` before
+    they are stored; they are several times as long as the texts.
     """
-    align = aligner(docs.sparkSession, rank_path, model_path).asNondeterministic()
-    texts = written(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col), align(text_col).alias("found")).select(
-            "row", id_col, "found.*"
-        ),
-        "aligned-texts",
-    )
-    links = texts.select("row", F.inline("links"))
-    counts = written(links.groupBy("a", "b").agg(F.count("*").alias("documents")), "linked-tokens")
-    most = counts.groupBy("a").agg(F.max("documents").alias("most"))
-    known = written(counts.join(most, "a").select("a", "b", "documents", (F.col("documents") == F.col("most")).alias("best")), "best-links")
-    sums = links.join(known, ["a", "b"]).groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
-        F.sum(F.col("documents") * F.col("n")).alias("count_sum"),
-    )
-    found = texts.drop("links").join(sums, "row", "left").drop("row")
+    with little_disk(docs.sparkSession):
+        rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        texts = align_texts(rows, rank_path, model_path).withColumn("groups", groups_as(F.col("groups")))
+        texts = written(texts, "aligned-texts")
+        links = texts.select("row", F.inline("links"))
+        counts = written(links.groupBy("a", "b").agg(F.count("*").alias("documents")), "linked-tokens")
+        most = counts.groupBy("a").agg(F.max("documents").alias("most"))
+        best = (F.col("documents") == F.col("most")).alias("best")
+        known = written(counts.join(most, "a").select("a", "b", "documents", best), "best-links")
+        sums = links.join(known, ["a", "b"]).groupBy("row").agg(
+            F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
+            F.sum(F.col("documents") * F.col("n")).alias("count_sum"),
+        )
+        sums = written(sums, "link-sums")
+    found = texts.drop("links").join(sums, "row", "left").drop("row").withColumnRenamed("id", id_col)
     return found.fillna(0, ["n_best", "count_sum"])
