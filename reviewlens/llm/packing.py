@@ -70,15 +70,26 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
     """How to fill sequences from ``counts`` pieces of each length: (lengths, how many such
     sequences). Every piece is used exactly once.
 
-    From the longest length down, pieces are joined by up to three others that fill the rest
-    exactly, as many times as the counts allow. What is left goes, longest first, into the
-    sequence with the smallest gap that it fits.
+    Exact fills can use up the short pieces that the gaps of later sequences need. So plans with
+    exact fills down to several lengths are made, and the one with the fewest sequences counts;
+    it never has more than best fit alone.
     """
     available = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in counts.items():
         available[length] = n
+    shortest = [capacity * k // 16 for k in (0, 4, 8, 10, 12, 14, 15, 16)]
+    plans = [_exact_then_best_fit(available.copy(), capacity, length) for length in shortest]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _exact_then_best_fit(
+    available: np.ndarray, capacity: int, shortest: int
+) -> list[tuple[tuple[int, ...], int]]:
+    """From the longest length down to above ``shortest``, pieces are joined by up to three others
+    that fill the rest exactly, as many times as the counts allow. What is left goes, longest
+    first, into the sequence with the smallest gap that it fits."""
     index, plan = ExactComplements(available), []
-    for longest in range(capacity, 0, -1):
+    for longest in range(capacity, shortest, -1):
         while available[longest] > 0:
             available[longest] -= 1
             others = index.find(capacity - longest)

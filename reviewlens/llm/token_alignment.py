@@ -9,11 +9,11 @@ the shift is a new one.
 
 from __future__ import annotations
 
-from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,17 @@ LINKS = "links: array<struct<a: int, b: int, n: int>>"
 TEXTS_AT_ONCE = 256
 
 
+# A pair of linked ids is kept as one number: the first id times this, plus the second.
+PAIR = 1 << 32
+
+
 class PairTexts(dict):
     """How one-to-one groups are written, kept for pairs that come again."""
 
-    def __missing__(self, pair: tuple[int, int]) -> str:
+    def __missing__(self, pair: int) -> str:
         if len(self) > 500_000:
             self.clear()
-        self[pair] = text = f"{pair[0]}|{pair[1]}"
+        self[pair] = text = f"{pair // PAIR}|{pair % PAIR}"
         return text
 
 
@@ -101,21 +105,23 @@ class Aligner:
         return [], []
 
     def align(self, text: str | None) -> tuple[int, int, int, int, str, Counter]:
-        """Numbers of tokens, groups and links of a text, its groups, and its linked ids."""
+        """Numbers of tokens, groups and links of a text, its groups, and its linked ids
+        with how often each pair occurs."""
         a, b = self.tokens(text)
         ends_a = list(accumulate(map(self._sizes_a.__getitem__, a)))
         ends_b = list(accumulate(map(self._sizes_b.__getitem__, b)))
+        high = [k * PAIR for k in a]
         groups, links, written_pair = [], [], self._pair_texts.__getitem__
         entries = aligned_groups(ends_a, ends_b)
         for (i, j, same), (next_i, next_j, _) in zip(entries, [*entries[1:], (len(a), len(b), 0)]):
             if same:
-                pairs = list(zip(a[i : i + same], b[j : j + same]))
+                pairs = list(map(add, high[i : i + same], b[j : j + same]))
                 groups += map(written_pair, pairs)
                 links += pairs
                 continue
             groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
             while i < next_i:
-                links.append((a[i], b[j]))
+                links.append(high[i] + b[j])
                 end_a, end_b = ends_a[i], ends_b[j]
                 i, j = i + (end_a <= end_b), j + (end_b <= end_a)
         return len(a), len(b), len(groups), len(links), ";".join(groups), Counter(links)
@@ -146,12 +152,10 @@ def align_texts(docs: DataFrame, rank_path: str, model_path: str, text_col: str
         parts = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
         for part in parts:
             *numbers, groups, links = zip(*(found.align(text.as_py()) for text in part.columns[-1]))
-            ids_a, ids_b, counts = array("i"), array("i"), array("i")
-            for linked in links:
-                ids_a.extend([a for a, _ in linked])
-                ids_b.extend([b for _, b in linked])
-                counts.extend(linked.values())
-            flat = pa.StructArray.from_arrays([pa.array(np.frombuffer(x, np.int32)) for x in (ids_a, ids_b, counts)], ["a", "b", "n"])
+            pairs = np.fromiter(chain.from_iterable(links), np.int64)
+            counts = np.fromiter(chain.from_iterable(linked.values() for linked in links), np.int32)
+            ids = [pa.array(x.astype(np.int32)) for x in (pairs // PAIR, pairs % PAIR)]
+            flat = pa.StructArray.from_arrays([*ids, pa.array(counts)], ["a", "b", "n"])
             offsets = pa.array(accumulate(map(len, links), initial=0), pa.int32())
             columns = [pa.array(x, pa.int64()) for x in numbers] + [pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, flat)]
             yield pa.RecordBatch.from_arrays(part.columns[:-1] + columns, columns_out)

@@ -41,6 +41,24 @@ def test_sequences_are_nearly_full_when_short_pieces_abound():
     assert sum(times for _, times in plan) <= least + 1
 
 
+def test_never_more_sequences_than_by_best_fit(data_root):
+    import pyarrow.parquet as pq
+
+    encoding = bytepair.encoding_of(open(RANKS, "rb").read())
+    for folder in ("sf0.001", "sf0.01"):
+        texts = pq.read_table(f"{data_root}/{folder}/documents.parquet", columns=["text"])["text"].to_pylist()
+        counts = defaultdict(int)
+        for text in texts:
+            full, rest = divmod(len(bytepair.encode_text(encoding, text)), 1024)
+            counts[1024] += full
+            counts[rest + 1] += 1
+        available = np.array([counts[n] for n in range(1025)])
+        plan = packing.plan_sequences(counts, 1024)
+        check_plan(plan, counts, 1024)
+        best_fit = packing._best_fit(available, 1024)
+        assert sum(times for _, times in plan) <= sum(times for _, times in best_fit)
+
+
 def test_documents_pack_without_gaps_or_loss(spark):
     texts = [None, "", "a", "a", "word " * 90, "long text " * 300, "x y z", "word " * 31] * 4
     rows = [(i if i % 5 else None, t, "own") for i, t in enumerate(texts)]
