@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.llm.storage import written
+
 GRAM_BYTES = 4
 FEATURE_BITS = 18
 
@@ -127,19 +129,25 @@ def train(texts: list[np.ndarray], labels: np.ndarray, folds: int = 3) -> Qualit
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, label_col: str, max_texts: int = 6000,
+    docs: DataFrame, labels: DataFrame, label_col: str, max_texts: int = 6000, max_features: int = 20_000_000,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> QualityModel:
     """Model learned from ``docs`` with a 0/1 label in ``labels``, joined by ``id_col``.
 
     At most ``max_texts`` labelled texts are used, those with the smallest hashed ids, each
-    whole. Of a text, only its distinct features come to the driver: a megabyte at most.
+    whole. They are fewer where they would have more than ``max_features`` distinct features
+    together, as book-length texts do: that is what comes to the driver.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("label"))
     chosen = F.broadcast(known.orderBy(F.xxhash64(id_col), id_col, "label").limit(max_texts))
     texts = docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col)
-    found = texts.select(F.xxhash64(id_col).alias("place"), grams("text").alias("grams"), "label").toArrow()
-    found = found.sort_by([("place", "ascending"), ("label", "ascending")])
+    found = texts.select(F.xxhash64(id_col).alias("place"), grams("text").alias("grams"), "label")
+    found = written(found.withColumn("size", F.size("grams")), "labelled-features")
+    order = ["place", "label", "size"]
+    first = found.select(order).orderBy(order).limit(max_texts).toArrow()
+    fitting = int(np.searchsorted(np.cumsum(first["size"].to_numpy()), max_features, "right"))
+    last = first["place"][fitting - 1].as_py() if fitting else None
+    found = found.where(F.col("place") <= F.lit(last)).orderBy(order).limit(fitting).toArrow()
     features = [np.asarray(x.values, dtype=np.int64) for x in found["grams"]]
     return train(features, found["label"].to_numpy())
 

@@ -70,11 +70,11 @@ def may_contain(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (block >> bits & np.uint32(1)).all(axis=1)
 
 
-def candidate_keys(host: str, path: str, path_lengths: list[int]) -> list[str]:
-    """Keys that a list would have for a URL: its host and each parent domain, with each
-    beginning of the path that is as long as some listed path."""
-    labels = host.split(".")
-    hosts = [".".join(labels[k:]) for k in range(len(labels))]
+def candidate_keys(host: str, path: str, host_lengths: list[int], path_lengths: list[int]) -> list[str]:
+    """Keys that a list would have for a URL: its host and each parent domain that is as long as
+    some listed host, with each beginning of the path that is as long as some listed path."""
+    size = len(host)
+    hosts = [host[size - n :] for n in host_lengths if n == size or n < size and host[size - n - 1] == "."]
     return [h + path[:n] for h in hosts for n in path_lengths if n <= len(path)]
 
 
@@ -93,12 +93,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         F.concat("host", "path").alias("key"), F.char_length("host").alias("host_chars"),
         F.char_length("path").alias("path_chars"), F.col("verdict").alias("listed_verdict"),
     ).where(F.col("key").isNotNull())
-    lengths = sorted(r[0] for r in listed.select("path_chars").distinct().collect())
+    lengths = [sorted(r[0] for r in listed.select(c).distinct().collect()) for c in ("host_chars", "path_chars")]
     table = pages.sparkSession.sparkContext.broadcast(blocked_filter(listed.select("key")))
 
     @F.arrow_udf("array<string>")
     def listed_perhaps(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        keys = [candidate_keys(h.as_py(), p.as_py(), lengths) for h, p in zip(hosts, paths)]
+        keys = [candidate_keys(h.as_py(), p.as_py(), *lengths) for h, p in zip(hosts, paths)]
         hashes = [xxhash.xxh64_intdigest(k, 42) for row in keys for k in row]  # Spark's xxhash64
         passed = iter(may_contain(table.value, np.array(hashes, dtype=np.uint64)).tolist())
         return pa.array([[k for k in row if next(passed)] for row in keys], pa.list_(pa.string()))

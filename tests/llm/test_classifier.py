@@ -35,6 +35,17 @@ def test_same_model_however_the_table_is_divided(spark):
     assert np.array_equal(a.weights, b.weights) and a.slope == b.slope
 
 
+def test_long_texts_are_learned_from_within_the_bound(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up_texts(60, 3), "doc_id int, text string, label int")
+    sizes = []
+    monkeypatch.setattr(C, "train", lambda texts, labels: sizes.append([len(t) for t in texts]))
+    for most in (10**6, 3000, 0):
+        C.fit(docs, docs.select("doc_id", "label"), "label", max_features=most)
+    every, some, none = sizes
+    assert len(every) == 60 and not none
+    assert some == every[: len(some)] and sum(some) <= 3000 < sum(every[: len(some) + 1])
+
+
 def test_without_both_labels_the_share_of_good_ones_is_the_score(spark):
     docs = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "doc_id int, text string, label int")
     model = C.fit(docs, docs.select("doc_id", "label"), "label")

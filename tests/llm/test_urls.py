@@ -42,6 +42,11 @@ def test_verdicts_match_trying_every_rule(spark):
         assert tuple(row)[1:] == slow_verdict(row["url"]), row
 
 
+def test_hosts_of_very_many_labels():
+    host = "a." * 100_000 + "b.com"
+    assert urls.candidate_keys(host, "/xy", [3, 4, 5, 7], [0, 2]) == ["com", "com/x", "b.com", "b.com/x", "a.b.com", "a.b.com/x"]
+
+
 def test_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.net/")], "page_id int, url string")
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
