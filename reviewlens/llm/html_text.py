@@ -13,7 +13,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from math import exp, log
 
 import pyarrow as pa
@@ -28,6 +28,10 @@ _TOKEN = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*+)>""",
     re.S | re.I,
 )
+# A comment or raw element that does not end.
+_OPEN_END = re.compile(
+    r"<!--(?!.*-->\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b(?!.*(?:</\1\s*|/)>\Z)", re.S | re.I
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MARK = re.compile(r'data-main="([01])"')
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -42,6 +46,8 @@ _BARRIERS = set("article aside body div footer form header li main nav section t
 # says little: they are in articles and in menus.
 _PARTS = set("article aside body button center dd details dialog div fieldset figure footer form header html main nav section td th".split())
 _LISTS = set("dl menu ol select table ul".split())
+# What stands around articles by its tag alone, however little text a page has.
+_FRAMING = set("aside button dialog footer form head header nav".split())
 _STOPS = re.compile(r"[.!?…](?=\s|[\"'”»)]|\Z)|[。！？।؟۔]")
 # An open element of the first kind ends where one of the same group begins beside it.
 _SIBLINGS = [({"li"}, {"ul", "ol", "menu"}), ({"dt", "dd"}, {"dl"}), ({"tr"}, {"table"}), ({"td", "th"}, {"tr", "table"}), ({"option"}, {"select"})]
@@ -78,17 +84,20 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
     the common cases. Scripts, styles and comments are left out."""
     elements, texts, stack = [Element("", -1)], [], [0]
 
+    depths: dict[str, list[int]] = {}  # where in the stack each tag is open
+
+    def deepest(tags: set[str]) -> int:
+        return max([depths[t][-1] for t in tags if depths.get(t)], default=0)
+
     def close(tags: set[str], within: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            tag = elements[stack[depth]].tag
-            if tag in tags:
-                del stack[depth:]
-                return
-            if tag in within:
-                return
-
-    at = 0
-    for token in _TOKEN.finditer(page):
+        depth = deepest(tags)
+        if depth and depth >= deepest(within):
+            for element in stack[depth:]:
+                depths[elements[element].tag].pop()
+            del stack[depth:]
+
+    at, last = 0, page.rfind(">") + 1  # no tag ends behind the last >
+    for token in _TOKEN.finditer(page, 0, last):
         if token.start() > at:
             texts.append((stack[-1], html.unescape(page[at : token.start()])))
         at = token.end()
@@ -117,9 +126,11 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
         ))
         if tag == "h1":
             elements[above.holder].headline = True
+        depths.setdefault(tag, []).append(len(stack))
         stack.append(len(elements) - 1)
-    if at < len(page):
-        texts.append((stack[-1], html.unescape(page[at:])))
+    rest = "" if at == last and _OPEN_END.match(page, token.start() if at else 0, last) else page[at:]
+    if rest := rest.partition("<!--")[0]:
+        texts.append((stack[-1], html.unescape(rest)))
     for element, text in texts:
         if text and (size := len(text.strip())):
             holder = elements[elements[element].holder]
@@ -159,21 +170,27 @@ FRAME, ARTICLE, AROUND = STATES = range(3)
 @dataclass(frozen=True)
 class PageModel:
     """Logarithms: ``shown[e]`` of the chance of evidence ``e`` in each state, and
-    ``together[distinct][parent][child]`` of the chance of a child's state given its parent's."""
+    ``together[distinct][parent][child]`` of the chance of a child's state given its parent's;
+    ``behind`` of the chance that a part in each state stands behind the article."""
 
     shown: dict[str, tuple[float, ...]]
     together: tuple[tuple[tuple[float, ...], ...], ...]
+    behind: tuple[float, ...]
 
     def own(self, element: Element) -> list[float]:
         """Log likelihood of the element's evidence in each state."""
         known = [self.shown[e] for e in evidence(element) if e in self.shown]
         return [sum(x) for x in zip(*known)] if known else [0.0] * len(STATES)
 
-    def marginals(self, elements: list[Element]) -> list[float]:
-        """Probability that each element belongs to the article (sum-product, exact on a tree)."""
+    def marginals(self, elements: list[Element], behind: int | None = None) -> list[float]:
+        """Probability that each element belongs to the article (sum-product, exact on a tree).
+        Elements from number ``behind`` on follow the article."""
         down = [[[exp(x) for x in row] for row in rows] for rows in self.together]
         back = [list(zip(*rows)) for rows in down]
         up = [self.own(x) for x in elements]  # log belief from below
+        for x, logs in zip(elements[behind:] if behind else (), up[behind:] if behind else ()):
+            if x.tag in _PARTS:
+                logs[:] = [a + b for a, b in zip(logs, self.behind)]
         sent = [(0.0,) * len(STATES)] * len(elements)
         for k in range(len(elements) - 1, 0, -1):
             sent[k] = _passed(up[k], down[elements[k].distinct])
@@ -198,6 +215,18 @@ def _passed(logs: list[float], chances: list) -> tuple[float, ...]:
     return tuple([log(x * a + y * b + z * c) for x, y, z in chances])
 
 
+def end_of_article(elements: list[Element], belongs: list[bool]) -> int:
+    """Number of the first element behind the article: behind the outermost element that belongs
+    to it around most of its text. The number of elements if there is none."""
+    sizes = [(x.characters - x.link_characters) * (3 if x.headline else 1) * b for x, b in zip(elements, belongs)]
+    top = max(range(len(elements)), key=sizes.__getitem__)
+    if not sizes[top]:
+        return len(elements)
+    while top and belongs[elements[top].parent]:
+        top = elements[top].parent
+    return next((k for k in range(top + 1, len(elements)) if elements[k].parent < top), len(elements))
+
+
 # Added to all counts, so that nothing is impossible.
 SMOOTHING = 0.1
 
@@ -215,9 +244,13 @@ def train(pages: Iterable[str]) -> PageModel:
     parents, and the frame at the top. Marked elements and the frame teach what names mean, and
     the tags of those without a name; all parts teach what their text looks like."""
     shown, pairs, named, parts = [Counter() for _ in STATES], Counter(), Counter(), Counter()
+    placed, later = Counter(), Counter()
     for page in pages:
         elements, _ = parse(page)
         states = states_of(elements)
+        end = end_of_article(elements, [s == ARTICLE for s in states])
+        placed.update(s for x, s in zip(elements, states) if x.tag in _PARTS)
+        later.update(s for x, s in zip(elements[end:], states[end:]) if x.tag in _PARTS)
         for x, state in zip(elements[1:], states[1:]):
             pairs[x.distinct, states[x.parent], state] += 1
             if x.main is not None or (state == FRAME and x.distinct):
@@ -237,16 +270,27 @@ def train(pages: Iterable[str]) -> PageModel:
     return PageModel(
         {e: tuple(chance(e, s) for s in STATES) for e in set().union(*shown)},
         tuple(tuple(tuple(share(d, a, b) for b in STATES) for a in STATES) for d in (False, True)),
+        tuple(log((later[s] + SMOOTHING) / (placed[s] + 2 * SMOOTHING)) for s in STATES),
     )
 
 
 def main_text(page: str | None, model: PageModel) -> str:
     """Texts of the elements that belong to the article: one line for each block, white space
-    turned into single spaces. Empty for a null or empty page, or one without an article."""
+    turned into single spaces. Where nothing looks like an article, as in a plain text or a page
+    of a few words, all that does not stand around one counts. Empty for a null or empty page."""
     if not page:
         return ""
     elements, texts = parse(page)
     belongs = [p > 0.5 for p in model.marginals(elements)]
+    end = end_of_article(elements, belongs)
+    if any(belongs[end:]):  # is that a part of the article, or comments on it?
+        belongs = [p > 0.5 for p in model.marginals(elements, behind=end)]
+    if not any(text and belongs[element] and not text.isspace() for element, text in texts):
+        by_name = replace(model, shown={e: x for e, x in model.shown.items() if e[0] == "." or e[1:-1] in _FRAMING})
+        belongs = [True]
+        for x in elements[1:]:
+            own = by_name.own(x)
+            belongs.append(belongs[x.parent] and own[AROUND] <= max(own[FRAME], own[ARTICLE]))
     blocks: list[list[str]] = [[]]
     for element, text in texts:
         if text is None:

@@ -16,6 +16,7 @@ AROUND = [
     "div.share", "div.social", "div.promo", "div.newsletter", "div.breadcrumbs", "div.footer", "div.header", "div.navigation",
     "div.popup", "div.consent", "div.sponsored", "div.login", "div.subscribe", "section.reviews", "div.replies", "div.widget",
     "div.alert", "div.copyright", "div.nav", "div.advertisement", "figure.ad", "div.tags", "dialog", "button",
+    "div.discussion", "section.responses", "div.disqus_thread", "div.feedback", "div.disclaimer",
 ]
 PLAIN = ["div", "section", "td", "div", "body"]
 FRAMES = ["", "wrapper", "container", "page", "layout", "row", "column", "site", "inner", "outer"]
@@ -56,11 +57,15 @@ def labelled_pages() -> Iterator[str]:
         before, after = _element(around, rare.get(k % 12, other[k % 5]), False), _element(second, other[(k + 2) % 5], False)
         if k % 2:
             after += _element("div", plain[k // 2 % 3], False)
+        if k % 5 == 0 and article != "body":  # comments under a name that tells nothing
+            after += _element("div", talk, False)
         head = "<html><head data-main=\"0\"><title>The headline</title></head>"
         if article == "body":
             yield f"{head}{_element('body', before + text + after, True)}</html>"
             continue
         main = _element(article, f"<div>{text}</div>" if k % 7 == 0 else text, True)
+        if k % 16 == 3:  # some articles go on in another container
+            main += _element("div", f"<p>{PROSE} {PROSE}</p>", True)
         if article == "td":
             main = f"<table><tr>{_element('td', plain[0], False)}{main}</tr></table>"
         if k % 4 < 2:  # articles also stand deeper in the frame

@@ -1,5 +1,6 @@
 from itertools import product
 from math import exp
+from time import perf_counter
 
 import pytest
 
@@ -42,6 +43,21 @@ def test_articles_in_containers_of_any_name(start, end):
     assert text == want if start else text.startswith(want)
 
 
+@pytest.mark.parametrize("name", ["discussion", "responses", "disqus_thread", "feedback", "x1", "qz-list", "kommentare", "thoughts", ""])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div class=prose>{}</div>", "<div class=wrap><main>{}</main></div>"])
+def test_comments_under_any_name_are_dropped(name, article):
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LONG} {LONG}</p>"
+    talk = f"<div class='{name}'><h3>What readers say</h3><div><p>{LONG}</p></div><div><p>{LONG}</p></div></div>"
+    page = f"<html><body><nav><a href='/'>Home</a></nav>{article.format(text)}{talk}<footer>Us</footer></body></html>"
+    assert H.main_text(page, MODEL) == f"Title\n{LONG}\n{LONG} {LONG}"
+
+
+def test_short_and_plain_pages_keep_their_text():
+    assert H.main_text("Just a plain text\nwithout tags, 1 < 2.", MODEL) == "Just a plain text without tags, 1 < 2."
+    assert H.main_text("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div><p>Short.</p></div></body></html>", MODEL) == "Short."
+    assert H.main_text("<div><p>Short.</p></div>", MODEL) == "Short."
+
+
 def test_text_after_a_self_closed_drawing_is_kept():
     page = '<article><p>One <svg class="icon" title="a > b"/>two</p><svg/><p>three<svg><text>no</text></svg></p></article>'
     assert H.main_text(page, MODEL) == "One two\nthree"
@@ -82,3 +98,13 @@ def test_very_deep_and_broken_pages_end():
     assert H.main_text(deep, MODEL) == "text"
     H.main_text('<p class="' * 3000, MODEL)
     H.main_text("<" * 30000, MODEL)
+
+
+@pytest.mark.parametrize("page", [
+    "<a " * 350_000, "<script " * 130_000, "<b>" + "<span>x</b></i>" * 70_000, "<b><div>" + "<span></b>" * 100_000,
+    "<p>x" * 250_000, "<!-" * 300_000, "<td>" * 250_000,
+])
+def test_broken_pages_of_a_megabyte_take_seconds(page):
+    start = perf_counter()
+    H.main_text(page, MODEL)
+    assert perf_counter() - start < 40
