@@ -19,12 +19,12 @@ COMMON_WORDS = {
 }
 # Classes of characters, each counted among those that the classes before it leave.
 CHARACTER_CLASSES = {
-    "small": "[a-z]+",
+    "small": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
     "space": r"[\x20\x09-\x0D]+",
-    "capital": "[A-Z]+",
-    "digit": "[0-9]+",
-    "stop": "[.,;:'\"()-]+",
-    "symbol": r"[\x21-\x7E]+",
+    "capital": r"[A-Z\p{Lu}\p{Lt}]+",
+    "digit": r"[0-9\p{Nd}]+",
+    "stop": r"[.,;:'\"()\-\p{Pd}\p{Pi}\p{Pf}、。，；：？！…]+",
+    "symbol": r"[\x21-\x7E\p{S}]+",
 }
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -64,25 +64,35 @@ def repeated_window_words(words: Column, window: int = WINDOW) -> Column:
     return F.when(F.size(words) < window, none).otherwise(repeats)
 
 
-def measured(docs: DataFrame, text_col: str = "text", prefix: str = "") -> DataFrame:
+def of_other_language(lang: Column, text: Column) -> Column:
+    """Whether a text is in a language without common words in ``COMMON_WORDS``: one that its row
+    names, or one whose letters mostly take more than one byte."""
+    named = F.coalesce(~lang.isin(*COMMON_WORDS), F.lit(False))
+    return named | F.coalesce(F.octet_length(text) > F.char_length(text) * 1.5, F.lit(False))
+
+
+def measured(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", prefix: str = "") -> DataFrame:
     """``docs`` with what the rules need to know of each text; null counts as empty.
 
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``, characters of
     ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
     ``n_repeat_words``, words in repeated windows of five; ``chars`` and ``commons``, the
     histograms over ``CHARACTER_CLASSES`` (then all other characters) and ``COMMON_WORDS``
-    (then all other words). ``prefix`` is put before these names. Columns that have one of
+    (then all other words); ``foreign``, whether the language has no common words there; a table
+    need not have ``lang_col``. ``prefix`` is put before these names. Columns that have one of
     the names already are replaced.
     """
     p = prefix
     text, words, rest = f"{p}_text", f"{p}_words", f"{p}_rest"
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
     listed = [w for words_of_one in COMMON_WORDS.values() for w in words_of_one]
+    lang = F.col(lang_col) if lang_col in docs.columns else F.lit(None).cast("string")
     out = docs.withColumn(text, F.coalesce(text_col, F.lit("")))
     spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
     out = out.withColumn(words, F.array_remove(F.split(spaced, " "), ""))
     out = out.withColumns({
         f"{p}n_words": F.size(words).cast("bigint"),
+        f"{p}foreign": of_other_language(lang, F.col(text)),
         f"{p}word_chars": F.char_length(F.array_join(words, "")).cast("bigint"),
         f"{p}n_symbols": (
             F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", ""))
@@ -147,6 +157,11 @@ def jensen_shannon(counts: Column, reference: list[float]) -> Column:
 FARTHEST, NOISE = 0.09, 1.1
 
 
+# The same for the histogram of characters alone. Other languages and scripts use their own mix of letters,
+# spaces and stops, but none comes near that of lists between bars.
+FARTHEST_OTHER = 0.3
+
+
 def judged(
     texts: DataFrame, known: dict[str, dict[str, list[float]]], min_words: int = 30, prefix: str = "",
 ) -> DataFrame:
@@ -154,15 +169,21 @@ def judged(
 
     ``distance`` is the mean Jensen-Shannon distance of the two histograms to those of the
     nearest language in ``known``. A text is kept if it passes the base rules and is no further
-    away than good texts of its length are. Histograms of fewer than ``min_words`` words say little, so such
+    away than good texts of its length are. Texts of other languages are compared by their
+    characters alone. Histograms of fewer than ``min_words`` words say little, so such
     texts are judged by the base rules alone, as all are when ``known`` is empty.
     """
-    to_each = [
-        (jensen_shannon(F.col(f"{prefix}chars"), k["chars"]) + jensen_shannon(F.col(f"{prefix}commons"), k["commons"])) / 2
-        for k in known.values()
-    ]
-    nearest = F.array_min(F.array(*to_each)) if to_each else F.lit(0.0)
-    texts = texts.withColumns({f"{prefix}base_failed": base_failed(prefix), f"{prefix}distance": nearest})
+    by_characters, foreign = f"{prefix}_by_characters", F.col(f"{prefix}foreign")
+    apart = lambda name: F.array(*[jensen_shannon(F.col(f"{prefix}{name}"), k[name]) for k in known.values()])
+    none = F.array(F.lit(0.0))
+    texts = texts.withColumn(by_characters, apart("chars") if known else none)
+    by_words = apart("commons") if known else none
+    both = F.zip_with(by_characters, by_words, lambda a, b: (a + b) / 2)
+    texts = texts.withColumns({
+        f"{prefix}base_failed": base_failed(prefix),
+        f"{prefix}distance": F.array_min(F.when(foreign, F.col(by_characters)).otherwise(both)),
+    }).drop(by_characters)
     n_words = F.col(f"{prefix}n_words")
-    near = (n_words < min_words) | (F.col(f"{prefix}distance") <= FARTHEST + NOISE / F.sqrt(n_words))
+    farthest = F.when(foreign, FARTHEST_OTHER).otherwise(FARTHEST + NOISE / F.sqrt(n_words))
+    near = (n_words < min_words) | (F.col(f"{prefix}distance") <= farthest)
     return texts.withColumn(f"{prefix}kept", ~F.col(f"{prefix}base_failed") & near)

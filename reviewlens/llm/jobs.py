@@ -92,7 +92,7 @@ def text_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     any can be judged."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     texts = written(divergence.measured(docs).drop("text"), "text-measures")
-    return divergence.judged(texts, divergence.references(texts)).drop("lang", "chars", "commons")
+    return divergence.judged(texts, divergence.references(texts)).drop("lang", "chars", "commons", "foreign")
 
 
 # Texts that score at least this much count as good.

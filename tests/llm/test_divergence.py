@@ -75,3 +75,26 @@ def test_lists_of_plain_words_and_symbols_go_at_any_length(spark):
     texts = D.measured(df).cache()
     rows = D.judged(texts, D.references(texts)).collect()
     assert {r["text"] for r in rows if r["kept"]} == set(prose)
+
+
+def test_texts_of_other_languages_stay_and_their_lists_go(spark):
+    russian = (
+        "Городской совет утвердил новый план движения автобусов. С первого марта три маршрута будут ходить чаще, "
+        "а остановка у вокзала переедет на другую сторону площади. Жители просили об этом несколько лет, и теперь "
+        "им обещают, что ждать придётся не больше десяти минут. Подробности опубликуют на следующей неделе."
+    )
+    chinese = "市议会 昨天 通过 了 新的 公交 计划。从 三月 一日 起，三条 线路 的 班次 将 增加，火车站 的 车站 也 会 搬到 广场 的 另一边。居民 们 多年 来 一直 要求 这样 做，现在 等车 时间 不会 超过 十 分钟。"
+    italian = (
+        "Il consiglio comunale ha approvato ieri il nuovo piano degli autobus. Da marzo tre linee passeranno più spesso e "
+        "la fermata davanti alla stazione cambierà lato della piazza. Gli abitanti lo chiedevano da anni, ma nessuno li ascoltava."
+    )
+    rng = random.Random(6)
+    common = D.COMMON_WORDS["en"]
+    english = " ".join(rng.choice(common) if rng.random() < 0.4 else "bomel" for _ in range(9))
+    prose = [f"{english.capitalize()} {k}. The cat of that house is in." for k in "abcdefgh"]
+    # Made-up keyword lists in another script.
+    junk = [" | ".join("".join(rng.choice("абвгдежз") for _ in range(5)).upper() for _ in range(50)) for _ in range(3)]
+    rows = [(t, "en") for t in prose] + [(russian, None), (chinese, "zh"), (italian, "it")] + [(t, None) for t in junk]
+    texts = D.measured(spark.createDataFrame(rows, "text string, lang string")).cache()
+    kept = {r["text"] for r in D.judged(texts, D.references(texts)).where("kept").collect()}
+    assert {russian, chinese, italian} <= kept and not kept & set(junk)
