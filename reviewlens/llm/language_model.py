@@ -35,7 +35,7 @@ STEP, RATE = 8192, 0.2
 CONTEXTS_AT_ONCE = 1 << 16
 # A pass over the texts is repeated while it lowers the loss on texts left out by this share, until the
 # model has learned from so many words. Small corpora are gone over several times within a pass.
-LEAST_GAIN, ENOUGH_WORDS, WORDS_IN_PASS = 0.002, 10_000_000, 4_000_000
+LEAST_GAIN, ENOUGH_WORDS, WORDS_IN_PASS = 0.005, 3_000_000, 1_000_000
 LEFT_OUT = 32  # one text in so many, by its hash, measures the loss
 
 
