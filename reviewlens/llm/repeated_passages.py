@@ -56,7 +56,7 @@ def windows_of(piece: bytes, window: int) -> list[bytes]:
 
 
 def shared_pieces(texts: DataFrame, window: int) -> DataFrame:
-    """The pieces of ``texts`` (``id``, ``row``, ``text``) whose minimiser occurs in several rows:
+    """The pieces of ``texts`` (``id``, ``row``, ``text``) whose minimiser occurs under several ids:
     ``id``, ``row``, ``minimiser``, ``start`` (number of the first word) and ``piece``, its words
     with single spaces."""
 
@@ -78,7 +78,7 @@ def shared_pieces(texts: DataFrame, window: int) -> DataFrame:
         return pa.array(rows, pa.list_(pa.binary()))
 
     all_places = written(texts.select("id", "row", places("text").alias("places")), "piece-places").select("id", "row", F.inline("places"))
-    found = all_places.groupBy("minimiser").agg(F.min("row").alias("a"), F.max("row").alias("b"))
+    found = all_places.groupBy("minimiser").agg(F.min("id").alias("a"), F.max("id").alias("b"))
     shared = written(found.where(F.col("a") < F.col("b")).select("minimiser"), "shared-minimisers")
     wanted = all_places.join(shared, "minimiser").groupBy("id", "row").agg(
         F.collect_list(F.struct("start", "size", "minimiser")).alias("places")

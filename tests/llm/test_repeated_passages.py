@@ -45,6 +45,14 @@ def test_words_of_earlier_windows_go(spark, rows, window, bucket_pieces):
     assert got == sorted((i is None, i or 0, n, n - len(kept.encode().split()), kept) for (i, _), (n, kept) in want)
 
 
+def test_copies_of_a_text_that_shares_nothing_else(spark):
+    text = " ".join(f"word{k}" for k in range(40))
+    docs = spark.createDataFrame([(3, text), (1, text), (2, text), (2, text), (4, "other words")], "doc_id int, text string")
+    found = P.remove_repeated(docs).collect()
+    got = sorted((r["doc_id"], r["n_words"], r["n_removed"], r["kept"]) for r in found)
+    assert got == [(1, 40, 0, text), (2, 40, 40, ""), (2, 40, 40, ""), (3, 40, 40, ""), (4, 2, 0, "other words")]
+
+
 def test_empty_table(spark):
     assert P.remove_repeated(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
