@@ -15,10 +15,12 @@ from reviewlens.streaming.source import turn_stream
 
 # The log is one file or a folder of part files; the pattern reads both.
 LOG = "dialog_turn.parquet*"
+# Files that a micro-batch takes, by size: each has fixed costs, and a log can have many small files.
+BATCH_BYTES = 256 << 20
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return turn_stream(spark, f"{data_dir.rstrip('/')}/{LOG}", files_per_trigger=1)
+    return turn_stream(spark, f"{data_dir.rstrip('/')}/{LOG}", bytes_per_trigger=BATCH_BYTES)
 
 
 def stream_dedupe_turns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,18 @@ def turn_stream(
     pattern: str | None = None,
     files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """New files of ``folder`` (those whose name matches ``pattern`` when given) as a stream
     of dialog turns with the declared schema. ``files_per_trigger`` bounds how many files
-    one micro-batch takes."""
+    one micro-batch takes; ``bytes_per_trigger`` bounds their size instead."""
     reader = spark.readStream.format(fmt).schema(DIALOG_TURN)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.load(folder)
 
 

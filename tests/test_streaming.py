@@ -1,5 +1,6 @@
 import os
 import time
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.plans import dialog as D
+from reviewlens.schemas import BUSINESS, DIALOG_TURN
 from reviewlens.sources.tables import read_table
 from reviewlens.streaming import answers as A
 from reviewlens.streaming import dedupe as U
@@ -202,3 +204,16 @@ def test_log_in_one_file_and_in_a_folder_stream_alike(spark, data_root, scratch)
     for job in (streams.stream_dedupe_turns, streams.stream_answers, streams.stream_search_demand):
         whole, parts = (job(spark, folder) for folder in (f"{data_root}/sf0.001", scratch))
         assert whole.count() == parts.count() > 0
+
+
+@pytest.mark.parametrize("name", ["stream_search_demand"])
+def test_small_files_share_a_micro_batch(spark, scratch, monkeypatch, name):
+    from reviewlens.jobs import streams
+
+    at = datetime(2024, 1, 1)  # made-up turns
+    turns = spark.createDataFrame([(k, at, at, "1", "2", "hello", None) for k in range(12)], DIALOG_TURN)
+    turns.repartition(4).write.parquet(f"{scratch}/dialog_turn.parquet")
+    spark.createDataFrame([], BUSINESS).write.parquet(f"{scratch}/business.parquet")
+    monkeypatch.setattr(streams, "fresh_path", lambda *_: f"{scratch}/out")
+    getattr(streams, name)(spark, scratch)
+    assert [batch for batch in os.listdir(f"{scratch}/out/checkpoint/offsets") if batch.isdigit()] == ["0"]
