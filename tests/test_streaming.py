@@ -206,7 +206,7 @@ def test_log_in_one_file_and_in_a_folder_stream_alike(spark, data_root, scratch)
         assert whole.count() == parts.count() > 0
 
 
-@pytest.mark.parametrize("name", ["stream_search_demand", "stream_answers", "stream_sessions"])
+@pytest.mark.parametrize("name", ["stream_search_demand", "stream_answers", "stream_sessions", "stream_dedupe_turns"])
 def test_small_files_share_a_micro_batch(spark, scratch, monkeypatch, name):
     from reviewlens.jobs import streams
 
