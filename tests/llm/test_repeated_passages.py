@@ -53,6 +53,12 @@ def test_copies_of_a_text_that_shares_nothing_else(spark):
     assert got == [(1, 40, 0, text), (2, 40, 40, ""), (2, 40, 40, ""), (3, 40, 40, ""), (4, 2, 0, "other words")]
 
 
+def test_pieces_of_copies_are_compared(spark):
+    text = " ".join(f"word{k}" for k in range(30))
+    texts = spark.createDataFrame([(1, 5, text), (2, 5, text), (3, 6, text.upper())], "id bigint, row bigint, text string")
+    assert {r["id"] for r in P.shared_pieces(texts, 13).collect()} == {1, 2}
+
+
 def test_empty_table(spark):
     assert P.remove_repeated(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
