@@ -86,6 +86,13 @@ def test_answers_at_place(spark, data_root):
         assert (row["answer"] is None) == slot["malformed"]
 
 
+def test_learning_reads_stored_words(spark):
+    reviews = spark.createDataFrame([("a", 5.0, "Good food"), ("b", 1.0, None)], "review_id string, stars double, text string")
+    words = O._labelled(reviews, 3)
+    assert "regexp" not in plan_text(words)
+    assert [tuple(r) for r in words.collect()] == [("a", ["good", "food"], 1.0)]
+
+
 def test_tips_that_repeat_a_review_get_its_label(spark):
     # Made-up reviews: "splendid" is in every positive text and in no other.
     rows = [
