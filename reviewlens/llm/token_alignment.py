@@ -4,19 +4,19 @@ Both token sequences of a text cover the same bytes. Where a token of each ends
 text is cut, so the tokens fall into groups. Mostly a group has one token on each side: then the
 two arrays of ends agree at a constant shift of their indexes. Such stretches are skipped in
 steps of doubling length. Only where they stop is a group worked out token by token; behind it
-the shift is a new one.
+the shift is a new one. Many texts are put end to end and aligned at once: the end of a text is an
+end of both.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain
-from operator import add
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,36 +24,28 @@ from reviewlens.llm.bytepair import encode_text, encoding_of, read_bytes
 from reviewlens.llm.storage import little_disk, written
 
 LINKS = "links: array<struct<a: int, b: int, n: int>>"
-# Aligned texts that are held at once.
-TEXTS_AT_ONCE = 256
-
-
-# A pair of linked ids is kept as one number: the first id times this, plus the second.
-PAIR = 1 << 32
-
-
-class PairTexts(dict):
-    """How one-to-one groups are written, kept for pairs that come again."""
-
-    def __missing__(self, pair: int) -> str:
-        if len(self) > 500_000:
-            self.clear()
-        self[pair] = text = f"{pair // PAIR}|{pair % PAIR}"
-        return text
+# Bytes of text that are aligned at once, unless a single text is longer.
+BYTES_AT_ONCE = 1 << 20
+# Linked pairs whose counts are sent to every task, those of most documents first.
+SENT_PAIRS = 250_000
 
 
 def equal_stretch(a: list[int], b: list[int], i: int, j: int) -> int:
     """For how many items ``a`` from ``i`` equals ``b`` from ``j``: in steps of doubling length
-    while whole steps agree, then of halving length."""
-    most, done, step = min(len(a) - i, len(b) - j), 0, 4
-    while done < most and a[i + done : i + done + step] == b[j + done : j + done + step]:
-        done = min(done + step, most)
+    while whole steps agree, then of halving length, and the last few one by one."""
+    most, step = min(len(a) - i, len(b) - j), 8
+    end = i + most
+    start, shift = i, j - i
+    while i < end and a[i : i + step] == b[i + shift : i + shift + step]:
+        i += step
         step *= 2
-    while done < most and step > 1:
+    while i < end and step > 8:
         step //= 2
-        if done + step <= most and a[i + done : i + done + step] == b[j + done : j + done + step]:
-            done += step
-    return done
+        if a[i : i + step] == b[i + shift : i + shift + step]:
+            i += step
+    while i < end and a[i] == b[i + shift]:
+        i += 1
+    return min(i, end) - start
 
 
 def aligned_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
@@ -86,45 +78,75 @@ class Aligner:
 
         self._a = encoding_of(rank_file)
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model_file)
-        self._sizes_a = [len(self._a.decode_single_token_bytes(k)) for k in range(self._a.n_vocab)]
+        self._sizes_a = np.array([len(self._a.decode_single_token_bytes(k)) for k in range(self._a.n_vocab)])
         self._bytes_b = [
             bytes([int(piece[3:-1], 16)]) if self._b.is_byte(k) else piece.replace("▁", " ").encode()
             for k, piece in enumerate(map(self._b.id_to_piece, range(len(self._b))))
         ]
-        self._sizes_b = list(map(len, self._bytes_b))
-        self._pair_texts = PairTexts()
+        self._sizes_b = np.array(list(map(len, self._bytes_b)))
+        # Ids as text in eight bytes: up to seven digits from the lowest byte on, the rest is 0.
+        self._digits = np.arange(max(len(self._sizes_a), len(self._sizes_b))).astype("S8").view("<u8")
 
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
+    def tokens(self, text: str | None) -> tuple[Sequence[int], Sequence[int]]:
         """Ids of both vocabularies for the text with a space before it; none for a null or
         empty text, or if the second vocabulary's tokens do not spell these bytes. Those of the
         first always do."""
         if text:
             b = self._b.encode(text, num_threads=1)
             if b"".join(map(self._bytes_b.__getitem__, b)) == b" " + text.encode():
-                return encode_text(self._a, f" {text}").tolist(), b
+                return encode_text(self._a, f" {text}"), b
         return [], []
 
-    def align(self, text: str | None) -> tuple[int, int, int, int, str, Counter]:
-        """Numbers of tokens, groups and links of a text, its groups, and its linked ids
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """For each text its numbers of tokens, groups and links, its groups, and its linked ids
         with how often each pair occurs."""
-        a, b = self.tokens(text)
-        ends_a = list(accumulate(map(self._sizes_a.__getitem__, a)))
-        ends_b = list(accumulate(map(self._sizes_b.__getitem__, b)))
-        high = [k * PAIR for k in a]
-        groups, links, written_pair = [], [], self._pair_texts.__getitem__
-        entries = aligned_groups(ends_a, ends_b)
-        for (i, j, same), (next_i, next_j, _) in zip(entries, [*entries[1:], (len(a), len(b), 0)]):
-            if same:
-                pairs = list(map(add, high[i : i + same], b[j : j + same]))
-                groups += map(written_pair, pairs)
-                links += pairs
-                continue
-            groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
-            while i < next_i:
-                links.append(high[i] + b[j])
-                end_a, end_b = ends_a[i], ends_b[j]
-                i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        return len(a), len(b), len(groups), len(links), ";".join(groups), Counter(links)
+        ids_a, ids_b = zip(*map(self.tokens, texts))
+        n_a, n_b = (np.array(list(map(len, ids))) for ids in (ids_a, ids_b))
+        a = np.concatenate(ids_a, dtype=np.int64, casting="unsafe")
+        b = np.fromiter(chain.from_iterable(ids_b), np.int64, n_b.sum())
+        ends_a, ends_b = self._sizes_a[a].cumsum(), self._sizes_b[b].cumsum()
+
+        entries = aligned_groups(ends_a.tolist(), ends_b.tolist())
+        entries = np.fromiter(chain.from_iterable(entries), np.int64, 3 * len(entries)).reshape(-1, 3)
+        size = np.maximum(entries[:, 2], 1)
+        inside = np.arange(size.sum()) - np.repeat(size.cumsum() - size, size)
+        first_a, first_b = (np.repeat(first, size) + inside for first in entries[:, :2].T)
+        next_a, next_b = (np.append(first, len(ids))[1:] for first, ids in ((first_a, a), (first_b, b)))
+        n_groups = np.diff(np.searchsorted(first_a, np.append(0, n_a.cumsum())))
+
+        groups = self._written(a, b, first_a, first_b, next_a, next_b, n_b.cumsum()[n_b > 0] - 1)
+        groups = [next(groups) if n else "" for n in n_b.tolist()]
+        # A token is linked to the one that has its last byte. Where both end there, that is one link.
+        open_b = np.delete(np.arange(len(b)), next_b - 1)
+        link_a = np.append(np.arange(len(a)), np.searchsorted(ends_a, ends_b[open_b]))
+        link_b = np.append(np.searchsorted(ends_b, ends_a), open_b)
+        text = np.repeat(np.arange(len(texts)), n_a)[link_a]
+        links = self._counted(text, a[link_a], b[link_b], len(texts))
+        numbers = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_a + n_b - n_groups)]
+        return [*numbers, pa.array(groups, pa.string()), links]
+
+    def _written(self, a, b, first_a, first_b, next_a, next_b, last_b) -> Iterator[str]:
+        """The groups of each text with tokens. Groups have the tokens from ``first`` to before
+        ``next``; texts end with the tokens ``last_b``."""
+        marks_a, marks_b = np.full(len(a), ord(",")), np.full(len(b), ord(","))
+        marks_a[next_a - 1], marks_b[next_b - 1], marks_b[last_b] = ord("|"), ord(";"), ord("\n")
+        cells = np.empty(len(a) + len(b), "<u8")
+        for ids, marks, before, members in (
+            (a, marks_a, first_b, next_a - first_a), (b, marks_b, next_a, next_b - first_b)
+        ):
+            place = np.arange(len(ids)) + np.repeat(before, members)
+            cells[place] = self._digits[ids] | marks.astype("<u8") << np.uint64(56)
+        return iter(cells.tobytes().translate(None, b"\0").decode("ascii").split("\n"))
+
+    def _counted(self, text: np.ndarray, a: np.ndarray, b: np.ndarray, texts: int) -> pa.Array:
+        """For each text its distinct pairs of ids, in order, with how often each occurs."""
+        keys = np.sort((text * len(self._sizes_a) + a) * len(self._sizes_b) + b)
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        counts = np.diff(first, append=len(keys))
+        rest, b = np.divmod(keys[first], len(self._sizes_b))
+        text, a = np.divmod(rest, len(self._sizes_a))
+        flat = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (a, b, counts)], ["a", "b", "n"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(texts + 1)), pa.int32()), flat)
 
 
 @lru_cache(maxsize=2)
@@ -133,6 +155,17 @@ def aligner_of(rank_file: bytes, model_file: bytes) -> Aligner:
     return Aligner(rank_file, model_file)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, as many at once as have ``BYTES_AT_ONCE`` in the last column."""
+    reached = np.cumsum(pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        most = (reached[start - 1] if start else 0) + BYTES_AT_ONCE
+        end = max(start + 1, int(np.searchsorted(reached, most, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def align_texts(docs: DataFrame, rank_path: str, model_path: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the text column replaced by: ``n_a`` and ``n_b`` tokens, ``n_groups``,
     ``n_links`` (pairs of tokens that share a byte), ``groups`` as text, and ``links``, each pair
@@ -149,25 +182,36 @@ def align_texts(docs: DataFrame, rank_path: str, model_path: str, text_col: str
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = aligner_of(*files.value)
-        parts = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
-        for part in parts:
-            *numbers, groups, links = zip(*(found.align(text.as_py()) for text in part.columns[-1]))
-            pairs = np.fromiter(chain.from_iterable(links), np.int64)
-            counts = np.fromiter(chain.from_iterable(linked.values() for linked in links), np.int32)
-            ids = [pa.array(x.astype(np.int32)) for x in (pairs // PAIR, pairs % PAIR)]
-            flat = pa.StructArray.from_arrays([*ids, pa.array(counts)], ["a", "b", "n"])
-            offsets = pa.array(accumulate(map(len, links), initial=0), pa.int32())
-            columns = [pa.array(x, pa.int64()) for x in numbers] + [pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, flat)]
-            yield pa.RecordBatch.from_arrays(part.columns[:-1] + columns, columns_out)
+        for batch in batches:
+            for part in _parts(batch):
+                aligned = found.align(part.columns[-1].to_pylist())
+                yield pa.RecordBatch.from_arrays(part.columns[:-1] + aligned, columns_out)
 
     names = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept)
     schema = f"{names}, n_a long, n_b long, n_groups long, n_links long, groups string, {LINKS}"
     return docs.select(*kept.names, text_col).mapInArrow(align, schema)
 
 
+def _with_counts(links: DataFrame, known: DataFrame, sent_pairs: int) -> DataFrame:
+    """``links`` joined with ``known`` by ``a`` and ``b``. Most links are of few pairs. These pairs,
+    at most ``sent_pairs``, are sent to every task, so only links of the others are shuffled."""
+    level = F.floor(F.log2("documents"))
+    sizes = dict(known.groupBy(level).count().collect())  # one row for each power of two
+    least, pairs = max(sizes, default=0) + 1, 0
+    while least > 0 and pairs + sizes.get(least - 1, 0) <= sent_pairs:
+        least -= 1
+        pairs += sizes.get(least, 0)
+    often = F.broadcast(known.where(level >= least))
+    found = links.join(often, ["a", "b"])
+    if not least:
+        return found
+    others = links.join(often, ["a", "b"], "left_anti")
+    return found.unionByName(others.join(known.where(level < least), ["a", "b"]))
+
+
 def align_corpus(
     docs: DataFrame, rank_path: str, model_path: str, id_col: str = "doc_id", text_col: str = "text",
-    groups_as: Callable[[Column], Column] = lambda groups: groups,
+    groups_as: Callable[[Column], Column] = lambda groups: groups, sent_pairs: int = SENT_PAIRS,
 ) -> DataFrame:
     """One row for each row of ``docs``: ``id_col``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``
     and ``groups`` as ``align_texts`` has them; ``n_best``, its links to the partner that most
@@ -186,7 +230,7 @@ def align_corpus(
         most = counts.groupBy("a").agg(F.max("documents").alias("most"))
         best = (F.col("documents") == F.col("most")).alias("best")
         known = written(counts.join(most, "a").select("a", "b", "documents", best), "best-links")
-        sums = links.join(known, ["a", "b"]).groupBy("row").agg(
+        sums = _with_counts(links, known, sent_pairs).groupBy("row").agg(
             F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
             F.sum(F.col("documents") * F.col("n")).alias("count_sum"),
         )

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from reviewlens.llm import token_alignment as T
+from tests.helpers import plan_text
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, MODEL = (os.path.join(FOLDER, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
@@ -79,6 +80,23 @@ def test_corpus_counts_equal_those_by_hand(spark, aligner):
         want.append((doc_id, n_a, n_b, len(groups), links.total(), ";".join(groups), best, total))
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, want))
     assert T.align_corpus(docs.limit(0), RANKS, MODEL).collect() == []
+    for sent_pairs in (0, 30):
+        few_sent = T.align_corpus(docs, RANKS, MODEL, sent_pairs=sent_pairs).collect()
+        assert sorted(map(repr, map(tuple, few_sent))) == sorted(map(repr, want))
+
+
+def test_links_of_pairs_in_many_documents_are_not_shuffled(spark):
+    links = spark.range(40).selectExpr("id row", "int(id % 4) a", "1 b", "1 n")
+    known = spark.createDataFrame([(k, 1, 9 if k else 2, True) for k in range(4)], "a int, b int, documents long, best boolean")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables that are too large
+    try:
+        all_sent, some_sent = T._with_counts(links, known, 4), T._with_counts(links, known, 3)
+        assert "Exchange hashpartitioning" not in plan_text(all_sent, "simple")
+        assert plan_text(some_sent, "simple").count("Exchange hashpartitioning") == 2
+        assert sorted(all_sent.collect()) == sorted(some_sent.collect())
+        assert all_sent.count() == 40
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_text_that_a_vocabulary_does_not_spell_has_no_tokens(aligner):
